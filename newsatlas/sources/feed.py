@@ -189,7 +189,7 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (a snapshot is one bounded 15-minute file) and split into
     numbered lines, so ``row_no`` keeps the file order that deduplication needs.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     return lines_of_files(files)
 
 
