@@ -92,6 +92,11 @@ def _head_fields(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(parsed, columns=["title", "description"], dtype=object)
 
 
+# Marked non-deterministic only so that the optimizer never copies the call into both
+# a filter and a projection: each body is parsed exactly once.
+_head_fields_once = _head_fields.asNondeterministic()
+
+
 def head_fields(html: Column) -> Column:
     """Struct ``(title, description)``: entity-decoded head title and meta description."""
-    return _head_fields(html)
+    return _head_fields_once(html)

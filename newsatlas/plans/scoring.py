@@ -12,6 +12,9 @@ from newsatlas.sources.messages import decode_messages
 
 PROVENANCE = ["topic_partition", "msg_offset", "received_at"]
 
+# Order of arrival: the copy received last wins, then the greater partition and offset.
+ARRIVAL_ORDER = ["received_at", "topic_partition", "msg_offset"]
+
 
 def classify_articles(messages: DataFrame, model: PipelineModel, keep_provenance: bool = False) -> DataFrame:
     """Decode, drop incomplete messages, score ``text`` and shape documents.
@@ -45,7 +48,7 @@ def latest_documents(classified: DataFrame) -> DataFrame:
     combines map-side, so replays of a popular article never gather in one task."""
     rest = [c for c in DOCUMENT_COLUMNS if c not in ("publish_date", "source_url")]
     latest = classified.groupBy("publish_date", "source_url").agg(
-        F.max(F.struct(*PROVENANCE, *rest)).alias("d")
+        F.max(F.struct(*ARRIVAL_ORDER, *rest)).alias("d")
     )
     return latest.select(
         *[F.col(f"d.{c}").alias(c) if c not in ("publish_date", "source_url") else F.col(c) for c in DOCUMENT_COLUMNS]

@@ -19,13 +19,9 @@ def parse_news_lines(lines: DataFrame) -> DataFrame:
     arrays, scalars, blanks), which Spark's permissive parser routes to a corrupt-
     record column. Missing keys and JSON nulls give nulls; strings are kept exactly.
     """
-    parsed = lines.select(
-        "record_no",
-        F.from_json(
-            F.col("line"), _NEWS_PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}
-        ).alias("r"),
-        F.col("line"),
-    )
+    # Parsed inside a one-element explode so later filters cannot re-run the parse.
+    parsed_struct = F.from_json(F.col("line"), _NEWS_PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = lines.select("record_no", F.explode(F.array(parsed_struct)).alias("r"), F.col("line"))
     valid = F.col(f"r.{_CORRUPT}").isNull() & (F.trim(F.col("line")) != "")
     return parsed.select(
         "record_no", *[F.col(f"r.{n}").alias(n) for n in NEWS_RECORD_FIELDS], valid.alias("is_valid")

@@ -167,12 +167,17 @@ def parse_events(event_lines: DataFrame) -> DataFrame:
     ``(snapshot_id, row_no, country_name, country_code, latitude, longitude,
     source_url)``.
     """
-    fields = F.split(F.col("line"), "\t", -1)
+    # Split once, inside a one-element explode: later filters on the fields cannot be
+    # pushed beneath a generator, so a line is never split once per field test.
+    split = event_lines.select(
+        "snapshot", "row_no", F.explode(F.array(F.split(F.col("line"), "\t", -1))).alias("fields")
+    )
+    fields = F.col("fields")
 
     def field(name):
         return F.nullif(F.get(fields, EVENT_FIELD_POSITIONS[name]), F.lit(""))
 
-    return event_lines.select(
+    return split.select(
         name_stem(F.col("snapshot")).alias("snapshot_id"),
         F.col("row_no").cast("bigint").alias("row_no"),
         field("country_name").alias("country_name"),

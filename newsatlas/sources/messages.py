@@ -61,10 +61,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     give nulls, escapes are decoded and empty strings stay empty. Other input columns
     are kept.
     """
-    parsed = messages.withColumn(
-        "__m", F.from_json(F.col("value"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    )
+    # The parse sits in a one-element explode: filters on the decoded fields cannot be
+    # pushed beneath a generator, so each value is parsed once, not once per field test.
+    parsed_struct = F.from_json(F.col("value"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    keep = [c for c in messages.columns]
+    parsed = messages.select(*keep, F.explode(F.array(parsed_struct)).alias("__m"))
     is_json = F.col(f"__m.{_CORRUPT}").isNull() & (F.trim(F.col("value")) != "")
     fields = [F.when(is_json, F.col(f"__m.{n}")).alias(n) for n in ARTICLE_FIELDS]
-    keep = [c for c in messages.columns]
     return parsed.select(*keep, *fields, is_json.alias("is_json"))
