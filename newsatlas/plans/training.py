@@ -109,5 +109,14 @@ def ensure_topic_model(spark: SparkSession, root: str, news_lines: DataFrame, wa
     return folder
 
 
+_LOADED_MODELS = {}
+
+
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
-    return load_topic_model(spark, folder)
+    """Load a saved model once per application and folder; later calls reuse it."""
+    key = (spark.sparkContext.applicationId, folder)
+    model = _LOADED_MODELS.get(key)
+    if model is None:
+        model = load_topic_model(spark, folder)
+        _LOADED_MODELS[key] = model
+    return model

@@ -1,14 +1,19 @@
 """The article search index as a table with upserts by article identity.
 
-The search index holds one document per ``(publish_date, source_url)``. Without a
-table format that offers ``MERGE`` on the classpath, the index is kept as numbered,
-immutable Parquet versions under ``<folder>/data/v=<n>``; a version becomes current
-once its commit marker ``<folder>/commits/v=<n>`` exists. An upsert reads the newest
-committed version below the one it writes, merges the incoming documents by key (the
-copy received last wins) and writes its version. Rewriting the same version from the
-same input gives the same content, so a stream that replays a micro-batch after a
-restart never duplicates documents. Rejected documents are kept under
-``<folder>/rejected/v=<n>`` with their reason.
+The index holds one document per ``(publish_date, source_url)``. Without a table
+format that offers ``MERGE`` on the classpath, it is kept as immutable Parquet
+versions partitioned by publish day:
+
+- ``data/v=<n>/day=<yyyyMMdd>/``: the documents of one day as of version ``n``;
+- ``manifests/v=<n>/``: for every day, the version holding its current documents;
+- ``commits/v=<n>/``: the marker that makes version ``n`` visible;
+- ``rejected/v=<n>/``: documents the mapping rejected in that upsert, with a reason.
+
+An upsert reads only the days its documents fall on (new articles land on recent
+days), merges them by key (the copy received last wins), writes those days as a new
+version and points the manifest at them; untouched days are never rewritten. Writing
+the same version again from the same input gives the same content, so a stream that
+replays a micro-batch after a restart never duplicates documents.
 
 With the Elasticsearch connector available, ``append_to_elasticsearch`` writes the
 same documents to a live index keyed by the same identity.
@@ -77,7 +82,7 @@ def latest_by_key(docs: DataFrame) -> DataFrame:
 
 
 class SearchIndex:
-    """A folder-backed search index with versioned upserts."""
+    """A folder-backed search index with day-partitioned, versioned upserts."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -87,6 +92,12 @@ class SearchIndex:
     def _data(self, version: int) -> str:
         return f"{self.folder}/data/v={version}"
 
+    def _day(self, version: int, day: str) -> str:
+        return f"{self.folder}/data/v={version}/day={day}"
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.folder}/manifests/v={version}"
+
     def _commit(self, version: int) -> str:
         return f"{self.folder}/commits/v={version}"
 
@@ -112,9 +123,8 @@ class SearchIndex:
 
     def committed_versions(self):
         """Committed version numbers, ascending (a few bytes per version)."""
-        path = f"{self.folder}/commits"
         try:
-            rows = self.spark.read.parquet(path).select("version").distinct().collect()
+            rows = self.spark.read.parquet(f"{self.folder}/commits").select("version").distinct().collect()
         except Exception:
             return []
         return sorted(r["version"] for r in rows)
@@ -123,10 +133,19 @@ class SearchIndex:
         versions = [v for v in self.committed_versions() if below is None or v < below]
         return versions[-1] if versions else None
 
-    def _stored(self, version) -> DataFrame:
+    def _manifest(self, version) -> dict:
+        """Day -> version holding that day's documents; one row per day indexed."""
         if version is None:
+            return {}
+        rows = self.spark.read.parquet(self._manifest_path(version)).collect()
+        return {r["day"]: r["data_version"] for r in rows}
+
+    def _stored(self, manifest: dict, days=None) -> DataFrame:
+        wanted = sorted(manifest if days is None else [d for d in days if d in manifest])
+        if not wanted:
             return self.spark.createDataFrame([], _STORED_SCHEMA)
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(self._data(version))
+        paths = [self._day(manifest[d], d) for d in wanted]
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(*paths)
 
     # -- writing -------------------------------------------------------------
     def upsert(self, classified: DataFrame, version: int = None) -> int:
@@ -139,13 +158,26 @@ class SearchIndex:
         if version is None:
             current = self.current_version()
             version = 0 if current is None else current + 1
-        base = self.current_version(below=version)
-        checked = conform(classified)
-        accepted = checked.where(F.col("reject_reason").isNull()).select(*_STORED_SCHEMA.fieldNames())
-        rejected = checked.where(F.col("reject_reason").isNotNull())
-        rejected.write.mode("overwrite").parquet(self._rejected(version))
-        merged = latest_by_key(self._stored(base).unionByName(accepted))
-        merged.write.mode("overwrite").parquet(self._data(version))
+        manifest = self._manifest(self.current_version(below=version))
+        checked = conform(classified).persist()
+        try:
+            checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
+                self._rejected(version)
+            )
+            accepted = checked.where(F.col("reject_reason").isNull()).select(*_STORED_SCHEMA.fieldNames())
+            # Distinct publish days of one batch: bounded by the calendar, not the data.
+            days = sorted(r["day"] for r in accepted.select(_day_of("publish_date").alias("day")).distinct().collect())
+            if days:
+                merged = latest_by_key(self._stored(manifest, days).unionByName(accepted))
+                merged.withColumn("day", _day_of("publish_date")).write.mode("overwrite").partitionBy(
+                    "day"
+                ).parquet(self._data(version))
+        finally:
+            checked.unpersist()
+        manifest.update({d: version for d in days})
+        self.spark.createDataFrame(
+            sorted(manifest.items()), "day string, data_version bigint"
+        ).coalesce(1).write.mode("overwrite").parquet(self._manifest_path(version))
         self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode(
             "overwrite"
         ).parquet(self._commit(version))
@@ -154,7 +186,7 @@ class SearchIndex:
     # -- reading -------------------------------------------------------------
     def read(self) -> DataFrame:
         """The current index content, one row per key."""
-        return self._stored(self.current_version()).select(*INDEX_COLUMNS)
+        return self._stored(self._manifest(self.current_version())).select(*INDEX_COLUMNS)
 
     def read_rejected(self) -> DataFrame:
         try:
@@ -163,6 +195,10 @@ class SearchIndex:
             return self.spark.createDataFrame([], "reject_reason string")
 
 
+def _day_of(column: str):
+    return F.substring(F.col(column), 1, 8)
+
+
 def append_to_elasticsearch(
     stream: DataFrame, nodes: str, index: str, checkpoint: str, **options
 ):

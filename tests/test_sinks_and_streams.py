@@ -148,3 +148,24 @@ def test_ingest_stream_equals_batch_build(spark, scratch):
     got = sorted(map(tuple, read_staged_articles(spark, f"{scratch}/staged").collect()))
     want = sorted(map(tuple, art.build_articles(lines, pages).collect()))
     assert got == want
+
+
+def test_index_upsert_rewrites_only_touched_days(spark, scratch):
+    import datetime as dt
+
+    model = _small_model(spark)
+    t = dt.datetime(2026, 6, 1)
+    index = SearchIndex(spark, scratch)
+    first = spark.createDataFrame(
+        [(0, 0, t, _message(0, pd="20260601001500")), (0, 1, t, _message(1, pd="20260602001500"))],
+        MESSAGE_TABLE_SCHEMA,
+    )
+    second = spark.createDataFrame(
+        [(0, 2, t + dt.timedelta(days=1), _message(1, title="late copy", pd="20260602001500"))],
+        MESSAGE_TABLE_SCHEMA,
+    )
+    index.upsert(classify_articles(first, model, keep_provenance=True))
+    index.upsert(classify_articles(second, model, keep_provenance=True))
+    assert index._manifest(index.current_version()) == {"20260601": 0, "20260602": 1}
+    titles = sorted((r.publish_date, r.title) for r in index.read().collect())
+    assert titles == [("20260601001500", "T"), ("20260602001500", "late copy")]
