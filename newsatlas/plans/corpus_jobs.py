@@ -7,6 +7,7 @@ from newsatlas.functions import text as tx
 from newsatlas.operators import corpus as cp
 from newsatlas.plans.training import build_training_corpus as build_corpus
 from newsatlas.sources.corpus import read_labelled_json as read_json
+from newsatlas.sources.corpus import unparseable_news_lines
 from newsatlas.tables import read_table
 
 
@@ -69,3 +70,9 @@ def distinct_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     return cp.train_test_split(training_corpus(spark, root)).select("source", "row_id", "bucket", "split")
+
+
+def quarantine_news_records(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus lines that are not one JSON object, set aside with their record number."""
+    bad = unparseable_news_lines(read_table(spark, root, "news_records"))
+    return bad.select("record_no", F.lit("invalid_json").alias("reason"), "line")

@@ -158,7 +158,17 @@ def encode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Download every distinct fetchable event URL once (HTTP(S), no spaces)."""
+    """Download each distinct URL of the events that pass the checks, once.
+
+    Filtering and per-snapshot deduplication run first, so no request is made for an
+    event that could never become an article; only HTTP(S) URLs without spaces are
+    requested.
+    """
     from newsatlas.sources.fetch import fetch_pages as fetch, fetchable_urls
 
-    return fetch(fetchable_urls(_parsed(spark, root)))
+    return fetch(fetchable_urls(ev.first_event_per_url(ev.complete_events(_parsed(spark, root)))))
+
+
+def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter hours the file list skips between its first and last export snapshot."""
+    return feed.snapshot_gaps(read_table(spark, root, "master_list"))

@@ -97,6 +97,44 @@ def first_sighting(update_polls: DataFrame) -> DataFrame:
     )
 
 
+QUARTER_HOUR_SECONDS = 15 * 60
+
+
+def snapshot_gaps(master_list: DataFrame) -> DataFrame:
+    """Quarter hours without a listed export snapshot, between the first and the last.
+
+    The calendar days between the first and last listed stamps (one row each) are
+    exploded into their 96 quarter-hour stamps on the executors and anti-joined with
+    the listed stamps. Stamps are built from dates and integers, so the result does
+    not depend on the session time zone. Output ``(snapshot_id, expected_at)``.
+    """
+    from newsatlas.functions.times import parse_stamp
+
+    listed = (
+        parse_manifest(master_list)
+        .select("snapshot_id")
+        .where(parse_stamp(F.col("snapshot_id")).isNotNull())
+        .distinct()
+    )
+    day_number = lambda stamp: F.unix_date(F.to_date(F.substring(stamp, 1, 8), "yyyyMMdd"))
+    bounds = listed.agg(F.min("snapshot_id").alias("first"), F.max("snapshot_id").alias("last"))
+    days = bounds.select(
+        "first", "last", F.explode(F.sequence(day_number(F.col("first")), day_number(F.col("last")))).alias("day")
+    )
+    slots = days.select("first", "last", "day", F.explode(F.sequence(F.lit(0), F.lit(95))).alias("slot"))
+    stamp = F.concat(
+        F.date_format(F.date_from_unix_date(F.col("day")), "yyyyMMdd"),
+        F.lpad((F.col("slot") / 4).cast("int").cast("string"), 2, "0"),
+        F.lpad(((F.col("slot") % 4) * 15).cast("string"), 2, "0"),
+        F.lit("00"),
+    )
+    expected = slots.select("first", "last", stamp.alias("snapshot_id")).where(
+        F.col("snapshot_id").between(F.col("first"), F.col("last"))
+    )
+    missing = expected.select("snapshot_id").join(listed, "snapshot_id", "left_anti")
+    return missing.select("snapshot_id", parse_stamp(F.col("snapshot_id")).alias("expected_at"))
+
+
 # --- snapshot archives -------------------------------------------------------------
 
 ARCHIVE_LINE_SCHEMA = T.StructType(

@@ -90,3 +90,10 @@ def test_csv_reader_keeps_quoted_commas_quotes_and_line_breaks(spark, scratch):
         out.write(text)
     rows = [tuple(r) for r in read_labelled_csv(spark, scratch).collect()]
     assert rows == [("a, b", 'say "hi"\nnext line', None, "Jan 04, 2024"), ("plain", None, "P", "2025-11-25")]
+
+
+def test_unparseable_lines_are_set_aside(spark):
+    from newsatlas.sources.corpus import unparseable_news_lines
+
+    lines = _lines(spark, ['{"category": "TECH"}', '{"category": "TE', ""])
+    assert sorted(r.record_no for r in unparseable_news_lines(lines).collect()) == [2, 3]

@@ -134,3 +134,12 @@ def test_stamp_and_column_profile(spark):
     assert stamp.published_at == dt.datetime(2026, 6, 1, 0, 15)
     profile = {r.column: (r.data_type, r.non_null) for r in ev.column_profile(feed.parse_events(lines)).collect()}
     assert profile["latitude"] == ("double", 0) and profile["row_no"] == ("bigint", 2)
+
+
+def test_snapshot_gaps_lists_missing_quarter_hours(spark):
+    stamps = ["20260601234500", "20260602000000", "20260602004500", "20260602003000"]
+    lines = spark.createDataFrame(
+        [(i, f"1 c http://f/{s}.export.CSV.zip") for i, s in enumerate(stamps)], "line_no long, line string"
+    )
+    gaps = sorted(tuple(r) for r in feed.snapshot_gaps(lines).collect())
+    assert gaps == [("20260602001500", dt.datetime(2026, 6, 2, 0, 15))]
