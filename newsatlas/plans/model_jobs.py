@@ -99,10 +99,15 @@ def evaluate_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_topic_model(spark: SparkSession, root: str, folder: str = None) -> DataFrame:
-    folder = folder or new_folder(spark, "topic-model")
+    """Prepare, split, fit, save (overwriting) and evaluate; later queries on the same
+    tables load the model saved here instead of fitting again."""
+    folder = folder or tr.model_folder_for(spark, root)
     _, report = tr.train_topic_model(
         read_table(spark, root, "news_records"), read_table(spark, root, "war_headlines"), folder
     )
+    report = report.persist()
+    report.count()
+    tr.remember_model_folder(spark, root, folder)
     return report
 
 

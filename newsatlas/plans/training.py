@@ -97,6 +97,12 @@ def model_folder_for(spark: SparkSession, root: str) -> str:
     return fixed_folder(spark, f"topic-model-{digest}")
 
 
+def remember_model_folder(spark: SparkSession, root: str, folder: str) -> None:
+    """Record that ``folder`` holds the trained model for the corpora under ``root``."""
+    _MODEL_FOLDERS[(spark.sparkContext.applicationId, root.rstrip("/"))] = folder
+    _LOADED_MODELS.pop((spark.sparkContext.applicationId, folder), None)
+
+
 def ensure_topic_model(spark: SparkSession, root: str, news_lines: DataFrame, war_rows: DataFrame) -> str:
     """Train and save the model for ``root`` once per application; return its folder."""
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
