@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from newsatlas.functions.geo import to_double
 from newsatlas.functions.urls import last_segment_stem, name_stem
-from newsatlas.schemas import EVENT_FIELD_POSITIONS
+from newsatlas.schemas import EVENT_FIELD_POSITIONS, EVENT_LINE_FIELDS, EVENT_LINE_SCHEMA
 
 from newsatlas.functions.shipping import ship_by_value
 
@@ -196,26 +196,32 @@ def read_snapshot_archives(spark: SparkSession, path: str, glob: str = "*.zip")
 # --- event lines -------------------------------------------------------------------
 
 
+# Headerless, tab-separated, no quoting: a double quote is an ordinary character and
+# an empty field is null, so the text "NA" stays a value.
+EVENT_LINE_OPTIONS = {"sep": "\t", "quote": "\u0000", "escape": "\u0000", "nullValue": "", "mode": "PERMISSIVE"}
+
+
 def parse_events(event_lines: DataFrame) -> DataFrame:
     """The five geo-event fields of each headerless, tab-separated 61-field line.
 
-    Splitting is on tabs only, so quotes are ordinary characters; a field past the end
-    of a short line, or an empty one, is null, and ``NA`` stays the country code of
-    Namibia. Coordinates that are not numbers become null. The schema is explicit:
+    Lines are read with the explicit 61-field schema: a field past the end of a short
+    line, or an empty one, is null; quotes are literal; ``NA`` stays the country code
+    of Namibia. Coordinates that are not numbers become null. Output
     ``(snapshot_id, row_no, country_name, country_code, latitude, longitude,
     source_url)``.
     """
-    # Split once, inside a one-element explode: later filters on the fields cannot be
-    # pushed beneath a generator, so a line is never split once per field test.
-    split = event_lines.select(
-        "snapshot", "row_no", F.explode(F.array(F.split(F.col("line"), "\t", -1))).alias("fields")
+    # Parsed once, inside a one-element explode: later filters on the fields cannot be
+    # pushed beneath a generator, so a line is never re-parsed per field test.
+    parsed = event_lines.select(
+        "snapshot",
+        "row_no",
+        F.explode(F.array(F.from_csv(F.col("line"), EVENT_LINE_SCHEMA.simpleString(), EVENT_LINE_OPTIONS))).alias("e"),
     )
-    fields = F.col("fields")
 
     def field(name):
-        return F.nullif(F.get(fields, EVENT_FIELD_POSITIONS[name]), F.lit(""))
+        return F.col(f"e.{EVENT_LINE_FIELDS[EVENT_FIELD_POSITIONS[name]]}")
 
-    return split.select(
+    return parsed.select(
         name_stem(F.col("snapshot")).alias("snapshot_id"),
         F.col("row_no").cast("bigint").alias("row_no"),
         field("country_name").alias("country_name"),
