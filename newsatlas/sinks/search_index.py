@@ -6,7 +6,8 @@ versions partitioned by publish day:
 
 - ``data/v=<n>/day=<yyyyMMdd>/``: the documents of one day as of version ``n``;
 - ``manifests/v=<n>/``: for every day, the version holding its current documents;
-- ``commits/v=<n>/``: the marker that makes version ``n`` visible;
+- ``commits/v=<n>/`` and ``latest/``: the marker that makes version ``n`` visible and a
+  pointer to the newest one (``sinks/versions.py``);
 - ``rejected/v=<n>/``: documents the mapping rejected in that upsert, with a reason.
 
 An upsert reads only the days its documents fall on (new articles land on recent
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from newsatlas.functions.times import parse_stamp
 from newsatlas.operators.messages import conform_reason
 from newsatlas.schemas import DOCUMENT_COLUMNS, INDEX_MAPPING
+from newsatlas.sinks.versions import VersionLog
 
 KEY = ["publish_date", "source_url"]
 ORDER = ["received_at", "topic_partition", "msg_offset"]
@@ -87,6 +89,7 @@ class SearchIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.versions = VersionLog(spark, self.folder)
 
     # -- layout --------------------------------------------------------------
     def _data(self, version: int) -> str:
@@ -98,9 +101,6 @@ class SearchIndex:
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/manifests/v={version}"
 
-    def _commit(self, version: int) -> str:
-        return f"{self.folder}/commits/v={version}"
-
     def _rejected(self, version: int) -> str:
         return f"{self.folder}/rejected/v={version}"
 
@@ -121,17 +121,8 @@ class SearchIndex:
         except Exception:
             return False
 
-    def committed_versions(self):
-        """Committed version numbers, ascending (a few bytes per version)."""
-        try:
-            rows = self.spark.read.parquet(f"{self.folder}/commits").select("version").distinct().collect()
-        except Exception:
-            return []
-        return sorted(r["version"] for r in rows)
-
     def current_version(self, below: int = None):
-        versions = [v for v in self.committed_versions() if below is None or v < below]
-        return versions[-1] if versions else None
+        return self.versions.latest(below)
 
     def _manifest(self, version) -> dict:
         """Day -> version holding that day's documents; one row per day indexed."""
@@ -178,9 +169,7 @@ class SearchIndex:
         self.spark.createDataFrame(
             sorted(manifest.items()), "day string, data_version bigint"
         ).coalesce(1).write.mode("overwrite").parquet(self._manifest_path(version))
-        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self._commit(version))
+        self.versions.commit(version)
         return version
 
     # -- reading -------------------------------------------------------------

@@ -1,0 +1,69 @@
+"""Commit markers for tables written as numbered, immutable versions.
+
+A version ``n`` becomes visible once ``<folder>/commits/v=<n>`` exists. A small
+``<folder>/latest`` pointer names the newest committed version, so readers never list
+every marker a long-running stream has written; the pointer is advanced after each
+commit and checked forward, so a pointer left behind by a crash is only a hint.
+"""
+
+from pyspark.sql import SparkSession
+
+
+class VersionLog:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _marker(self, version: int) -> str:
+        return f"{self.folder}/commits/v={version}"
+
+    def is_committed(self, version: int) -> bool:
+        if version is None or version < 0:
+            return False
+        try:
+            self.spark.read.parquet(self._marker(version)).limit(1).collect()
+            return True
+        except Exception:
+            return False
+
+    def _pointer(self):
+        try:
+            rows = self.spark.read.parquet(f"{self.folder}/latest").collect()
+        except Exception:
+            return None
+        return rows[0]["version"] if rows else None
+
+    def _scan(self, below: int = None):
+        try:
+            rows = self.spark.read.parquet(f"{self.folder}/commits").select("version").distinct().collect()
+        except Exception:
+            return None
+        versions = [r["version"] for r in rows if below is None or r["version"] < below]
+        return max(versions) if versions else None
+
+    def latest(self, below: int = None):
+        """Newest committed version, or the newest below ``below``; None if none."""
+        if below is not None:
+            # A stream's batch n normally builds on batch n - 1.
+            if self.is_committed(below - 1):
+                return below - 1
+            return self._scan(below)
+        version = self._pointer()
+        if version is None:
+            version = self._scan()
+            if version is None:
+                return None
+        while self.is_committed(version + 1):
+            version += 1
+        return version
+
+    def commit(self, version: int) -> None:
+        """Publish ``version`` and advance the pointer if it is the newest."""
+        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("overwrite").parquet(
+            self._marker(version)
+        )
+        pointer = self._pointer()
+        if pointer is None or version >= pointer:
+            self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode(
+                "overwrite"
+            ).parquet(f"{self.folder}/latest")

@@ -1,26 +1,18 @@
 """Keyed tables that streaming micro-batches merge into.
 
-A table is a series of immutable Parquet versions ``<folder>/v=<batch_id>`` plus a
-commit marker per version. Merging a batch reads the newest committed version below
+A table is a series of immutable Parquet versions ``<folder>/data/v=<batch_id>`` made
+visible by commit markers (``sinks/versions.py``). Merging a batch reads the newest committed version below
 its id, replaces rows whose key the batch carries, and writes version ``batch_id``;
 replaying that batch after a restart rewrites the same version with the same rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-
-def _committed(spark: SparkSession, folder: str):
-    try:
-        rows = spark.read.parquet(f"{folder}/commits").select("version").distinct().collect()
-    except Exception:
-        return []
-    return sorted(r["version"] for r in rows)
+from newsatlas.sinks.versions import VersionLog
 
 
 def current_version(spark: SparkSession, folder: str, below: int = None):
-    versions = [v for v in _committed(spark, folder) if below is None or v < below]
-    return versions[-1] if versions else None
+    return VersionLog(spark, folder.rstrip("/")).latest(below)
 
 
 def merge_by_key(batch: DataFrame, folder: str, key, batch_id: int) -> None:
@@ -34,9 +26,7 @@ def merge_by_key(batch: DataFrame, folder: str, key, batch_id: int) -> None:
         stored = spark.read.schema(batch.schema).parquet(f"{folder}/data/v={base}")
         merged = stored.join(batch.select(*key), key, "left_anti").unionByName(batch)
     merged.write.mode("overwrite").parquet(f"{folder}/data/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "version bigint").coalesce(1).write.mode("overwrite").parquet(
-        f"{folder}/commits/v={batch_id}"
-    )
+    VersionLog(spark, folder).commit(batch_id)
 
 
 def read_current(spark: SparkSession, folder: str, schema=None) -> DataFrame:

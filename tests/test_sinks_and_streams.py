@@ -169,3 +169,19 @@ def test_index_upsert_rewrites_only_touched_days(spark, scratch):
     assert index._manifest(index.current_version()) == {"20260601": 0, "20260602": 1}
     titles = sorted((r.publish_date, r.title) for r in index.read().collect())
     assert titles == [("20260601001500", "T"), ("20260602001500", "late copy")]
+
+
+def test_live_timeline_survives_a_restart(spark, scratch):
+    root = data_dir("sf0.001")
+    model = topic_model(spark, root)
+    messages = read_table(spark, root, "article_messages")
+    want = sorted(map(tuple, article_timeline(latest_documents(classify_articles(messages, model, keep_provenance=True))).collect()))
+    src = f"{scratch}/topic"
+    cut = F.col("msg_offset") % 2 == 0
+    messages.where(cut).write.parquet(f"{src}/a")
+    run_to_end(start_live_timeline(read_message_table_stream(spark, f"{src}/*"), model, f"{scratch}/tl", f"{scratch}/c", AVAILABLE_NOW))
+    partial = read_current(spark, f"{scratch}/tl").count()
+    messages.where(~cut).write.parquet(f"{src}/b")
+    run_to_end(start_live_timeline(read_message_table_stream(spark, f"{src}/*"), model, f"{scratch}/tl", f"{scratch}/c", AVAILABLE_NOW))
+    got = sorted(map(tuple, read_current(spark, f"{scratch}/tl").collect()))
+    assert partial > 0 and got == want
