@@ -13,40 +13,50 @@ from newsatlas.tables import read_table
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    """Classified documents of the message table, one per (publish_date, source_url)."""
     return docs_of(read_table(spark, root, "article_messages"), topic_model(spark, root))
 
 
 def article_map(spark: SparkSession, root: str, bbox=an.DEFAULT_MAP_WINDOW) -> DataFrame:
+    """Documents with a point inside the map window, for the map of articles by category."""
     return an.article_map(documents(spark, root), bbox)
 
 
 def category_count_by_country(spark: SparkSession, root: str, category: str = "CRIME") -> DataFrame:
+    """Documents of one predicted category per country, such as crime news by country."""
     return an.category_count_by_country(documents(spark, root), category)
 
 
 def top_category_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The commonest predicted category in each country: the service's headline map view."""
     return an.top_category_per_country(documents(spark, root))
 
 
 def category_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per predicted category with each category's share."""
     return an.category_distribution(documents(spark, root))
 
 
 def top_hosts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The publishers with most documents, ranked."""
     return an.top_hosts(documents(spark, root), k)
 
 
 def article_timeline(spark: SparkSession, root: str, interval_seconds: int = 3600) -> DataFrame:
+    """Documents per UTC hour and predicted category."""
     return an.article_timeline(documents(spark, root), interval_seconds)
 
 
 def compare_countries(spark: SparkSession, root: str, codes=("US", "UK", "IN")) -> DataFrame:
+    """For chosen countries: documents and share per predicted category."""
     return an.compare_countries(documents(spark, root), codes)
 
 
 def search_articles(spark: SparkSession, root: str, terms=("election", "vote"), k: int = 20) -> DataFrame:
+    """The newest documents whose title or description has one of the words, ranked."""
     return an.search_articles(documents(spark, root), terms, k)
 
 
 def host_category_mix(spark: SparkSession, root: str, min_articles: int = 20) -> DataFrame:
+    """For sizeable publishers: documents and share per predicted category."""
     return an.host_category_mix(documents(spark, root), min_articles)

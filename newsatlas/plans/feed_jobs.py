@@ -37,14 +37,17 @@ def _parsed(spark, root):
 
 
 def parse_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Export snapshot URLs named anywhere in the file list: (line_no, url, snapshot_id)."""
     return feed.parse_manifest(read_table(spark, root, "master_list"))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest export snapshot the file list names: one row (url, snapshot_id)."""
     return feed.latest_snapshot(read_table(spark, root, "master_list"))
 
 
 def select_snapshots(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Distinct export URLs of one day (yyyyMMdd) from the file list."""
     return feed.select_snapshots(read_table(spark, root, "master_list"), day)
 
 
@@ -55,26 +58,32 @@ def new_snapshots(spark: SparkSession, root: str, state_folder: str = None) -> D
 
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
+    """The five geo-event fields of every snapshot line, repeats included."""
     return _parsed(spark, root)
 
 
 def drop_equal_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed events without numerically equal latitude and longitude (bogus points)."""
     return ev.drop_equal_coordinates(_parsed(spark, root))
 
 
 def require_event_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed events having place, country code, both coordinates and source URL."""
     return ev.require_event_fields(_parsed(spark, root))
 
 
 def first_event_per_url(spark: SparkSession, root: str) -> DataFrame:
+    """The first complete event per source URL within each snapshot."""
     return ev.first_event_per_url(ev.complete_events(_parsed(spark, root)))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type and non-null count of each parsed event column, for feed quality checks."""
     return ev.column_profile(_parsed(spark, root))
 
 
 def stamp_publish_date(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: its publish-date stamp, that stamp as a UTC time, and its line count."""
     return ev.stamp_publish_date(_lines(spark, root))
 
 
@@ -85,10 +94,12 @@ def url_host(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_title(spark: SparkSession, root: str) -> DataFrame:
+    """Entity-decoded head title of every fetch with a body (null when the head has none)."""
     return pg.extract_head_fields(_pages(spark, root)).select("url", "fetched_at", "title")
 
 
 def extract_description(spark: SparkSession, root: str) -> DataFrame:
+    """Head meta description of every fetch with a body (null when absent or empty of content)."""
     return pg.extract_head_fields(_pages(spark, root)).select("url", "fetched_at", "description")
 
 
@@ -99,19 +110,23 @@ def collapse_whitespace_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_valid_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches with a head title and description whose title is not an error marker."""
     return pg.filter_valid_pages(pg.extract_head_fields(_pages(spark, root)))
 
 
 def page_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher host: fetches, URLs, no-response fetches, HTTP errors and usable pages."""
     return pg.page_fetch_outcomes(_pages(spark, root))
 
 
 def attach_page_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Every first event per URL with its page's cleaned title, description and text (null without a valid page)."""
     joined = art.events_with_pages(_lines(spark, root), _pages(spark, root))
     return joined.select("snapshot_id", "row_no", "source_url", "title", "description", "text")
 
 
 def drop_unscraped(spark: SparkSession, root: str, keep_failed: bool = True) -> DataFrame:
+    """Built articles keeping events without a page, their text fields a single space (``keep_failed``)."""
     return art.build_articles(_lines(spark, root), _pages(spark, root), keep_failed=keep_failed)
 
 
@@ -130,10 +145,12 @@ def write_staged_articles(spark: SparkSession, root: str, folder: str = None) ->
 
 
 def snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of built articles per snapshot, for monitoring the feed."""
     return ev.snapshot_counts(art.build_articles(_lines(spark, root), _pages(spark, root)))
 
 
 def snapshot_stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: lines, complete events, first events per URL and articles, zeros included."""
     return art.snapshot_stage_counts(_lines(spark, root), _pages(spark, root))
 
 
@@ -154,6 +171,7 @@ def load_history_range(
 
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Built articles serialised as the topic's JSON messages of ten string fields."""
     return encode(art.build_articles(_lines(spark, root), _pages(spark, root)))
 
 

@@ -30,10 +30,12 @@ def _complete(spark, root):
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message's JSON value as the ten text fields of an article."""
     return _decoded(spark, root).select(*ID, *ARTICLE_FIELDS)
 
 
 def drop_incomplete_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded messages with all ten fields present and non-empty."""
     return _complete(spark, root).select(*ID, *ARTICLE_FIELDS)
 
 
@@ -45,14 +47,17 @@ def quarantine_bad_messages(spark: SparkSession, root: str, folder: str = None)
 
 
 def dedup_replayed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct message value: its first delivery and number of copies."""
     return msg.dedup_replayed_messages(_messages(spark, root))
 
 
 def project_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Complete messages shaped as search documents with location and publisher host."""
     return msg.project_documents(_complete(spark, root))
 
 
 def geo_point(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of complete messages as doubles and the map point [longitude, latitude]."""
     located = msg.with_location(_complete(spark, root))
     return located.select(
         *ID,
@@ -63,14 +68,17 @@ def geo_point(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Complete messages checked against the index mapping, with a rejection reason or null."""
     return msg.conform_documents(_complete(spark, root))
 
 
 def route_records(spark: SparkSession, root: str) -> DataFrame:
+    """Route of every message: articles for a well-formed article object, else console."""
     return msg.route_records(_messages(spark, root))
 
 
 def parse_publish_time(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct publish-date stamps read as UTC times, with their day."""
     stamps = _decoded(spark, root).where(F.col("publish_date").isNotNull()).select("publish_date").distinct()
     published_at = parse_stamp(F.col("publish_date"))
     return stamps.select(
@@ -81,10 +89,12 @@ def parse_publish_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per publish day: complete messages, those arriving over an hour late, largest delay."""
     return msg.late_message_report(_complete(spark, root))
 
 
 def distinct_hosts_per_country_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct publishers per country (HyperLogLog++, 1% error)."""
     return an.distinct_hosts_per_country_approx(msg.project_documents(_complete(spark, root)))
 
 

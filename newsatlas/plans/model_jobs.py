@@ -30,18 +30,22 @@ def topic_model(spark: SparkSession, root: str):
 
 
 def index_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Training classes with their label index: by descending row count, ties by name."""
     return clf.index_labels(tr.train_rows(_split(spark, root)))
 
 
 def tokenize(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-case word tokens of every corpus row."""
     return clf.text_features(_corpus(spark, root)).select(*KEYS, "words")
 
 
 def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus tokens without English stop words."""
     return clf.text_features(_corpus(spark, root)).select(*KEYS, "filtered")
 
 
 def hash_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Per corpus row, term counts in 250,000 hashed buckets (one row per non-empty bucket)."""
     features = clf.text_features(_corpus(spark, root))
     return clf.vector_rows(features, KEYS, "raw_features", "tf")
 
@@ -58,6 +62,7 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
+    """Naive Bayes class priors and per-bucket log-probabilities fitted on the training rows."""
     train = tr.train_rows(_split(spark, root))
     weighted = _weights(spark, root, train)
     weights = clf.vector_rows(weighted, KEYS + ["category"], "features", "weight")
@@ -65,11 +70,13 @@ def fit_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_category(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted class index of every held-out row."""
     scored = tr.scored_test_rows(topic_model(spark, root), _split(spark, root))
     return scored.select(*KEYS, "prediction")
 
 
 def decode_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted class name of every held-out row."""
     scored = tr.scored_test_rows(topic_model(spark, root), _split(spark, root))
     return scored.select(*KEYS, "predictedString")
 
@@ -95,6 +102,7 @@ def _scored_test(spark, root):
 
 
 def evaluate_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of held-out rows whose predicted class name is right."""
     return tr.evaluate_accuracy(_scored_test(spark, root))
 
 
@@ -112,8 +120,10 @@ def train_topic_model(spark: SparkSession, root: str, folder: str = None) -> Dat
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out rows per (true, predicted) class pair."""
     return an.confusion_matrix(_scored_test(spark, root))
 
 
 def class_precision_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Per class precision, recall and F1 on the held-out rows."""
     return an.class_precision_recall(_scored_test(spark, root))
