@@ -78,17 +78,34 @@ def top_hosts(docs: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "host", "articles")
 
 
-def article_timeline(docs: DataFrame, interval_seconds: int = 3600) -> DataFrame:
-    """Documents per UTC time bucket and predicted category; empty buckets give no row."""
+def article_timeline(docs: DataFrame, interval_seconds: int = 3600, start=None, end=None) -> DataFrame:
+    """Documents per UTC time bucket and predicted category; empty buckets give no row.
+
+    ``start`` and ``end`` (UTC datetimes, inclusive and exclusive) optionally bound
+    the publish times counted.
+    """
     published_at = parse_stamp(F.col("publish_date"))
-    return (
-        docs.select(published_at.alias("published_at"), F.col("predictedString").alias("category"))
-        .where(F.col("published_at").isNotNull())
-        .groupBy(bucket_start(F.col("published_at"), interval_seconds).alias("bucket_start"), "category")
-        .agg(F.count(F.lit(1)).alias("articles"))
+    timed = docs.select(published_at.alias("published_at"), F.col("predictedString").alias("category")).where(
+        F.col("published_at").isNotNull()
+    )
+    if start is not None:
+        timed = timed.where(F.unix_micros("published_at") >= _epoch_micros(start))
+    if end is not None:
+        timed = timed.where(F.unix_micros("published_at") < _epoch_micros(end))
+    return timed.groupBy(bucket_start(F.col("published_at"), interval_seconds).alias("bucket_start"), "category").agg(
+        F.count(F.lit(1)).alias("articles")
     )
 
 
+def _epoch_micros(moment) -> int:
+    """Microseconds since the epoch of a datetime; naive datetimes are taken as UTC."""
+    import datetime as dt
+
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return int(moment.timestamp() * 1_000_000)
+
+
 def compare_countries(docs: DataFrame, codes=("US", "UK", "IN")) -> DataFrame:
     """For the chosen country codes: documents per category and share of the country."""
     counts = (

@@ -127,12 +127,22 @@ SPLIT_SEED = 202
 TRAIN_PERCENT = 85
 
 
-def train_test_split(corpus: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Deterministic split, independent of partitioning and row order.
-
-    ``bucket`` is the first 8 hex digits of ``md5('<seed>:<source>:<row_id>')`` read as
-    an unsigned integer, mod 100; rows with a bucket below ``train_percent`` train.
+def train_test_split(
+    corpus: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT, method: str = "hash"
+) -> DataFrame:
+    """Split into ``train`` and ``test`` rows.
+
+    ``hash`` (default) is deterministic and independent of partitioning and row
+    order: ``bucket`` is the first 8 hex digits of ``md5('<seed>:<source>:<row_id>')``
+    read as an unsigned integer, mod 100, and rows with a bucket below
+    ``train_percent`` train. ``random`` uses ``randomSplit`` with the seed, whose
+    assignment changes with the input's partitioning; its ``bucket`` is null.
     """
+    if method == "random":
+        weights = [train_percent / 100.0, 1 - train_percent / 100.0]
+        train, test = corpus.randomSplit(weights, seed=seed)
+        tag = lambda df, name: df.withColumn("bucket", F.lit(None).cast("int")).withColumn("split", F.lit(name))
+        return tag(train, "train").unionByName(tag(test, "test"))
     key = F.concat_ws(":", F.lit(str(seed)), F.col("source"), F.col("row_id").cast("string"))
     bucket = (F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint") % 100).cast("int")
     return corpus.withColumn("bucket", bucket).withColumn(

@@ -122,7 +122,7 @@ def conform_documents(complete: DataFrame) -> DataFrame:
     )
 
 
-def route_records(messages: DataFrame) -> DataFrame:
+def route_column():
     """``articles`` for a JSON object holding all ten keys, each a string or null;
     otherwise ``console``. Header rows have the keys, so they go to ``articles``."""
     v = F.try_parse_json(F.col("value"))
@@ -133,9 +133,12 @@ def route_records(messages: DataFrame) -> DataFrame:
         kind = F.schema_of_variant(field)
         typed_ok.append(field.isNotNull() & kind.isin("STRING", "VOID"))
     ok = F.coalesce(is_object & _all(typed_ok), F.lit(False))
-    return messages.select(
-        "topic_partition", "msg_offset", F.when(ok, "articles").otherwise("console").alias("route")
-    )
+    return F.when(ok, "articles").otherwise("console")
+
+
+def route_records(messages: DataFrame) -> DataFrame:
+    """The route of every record: the articles topic or the console fallback."""
+    return messages.select("topic_partition", "msg_offset", route_column().alias("route"))
 
 
 def encode_messages(articles: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Topic-model jobs over a folder of tables: features, fitting, scoring, evaluation."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsatlas.operators import analytics as an
 from newsatlas.operators import classifier as clf

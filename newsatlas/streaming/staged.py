@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsatlas.operators.messages import encode_messages
+from newsatlas.operators.messages import encode_messages, route_column
 from newsatlas.sinks.staged import STAGED_TEXT_SCHEMA, TSV_OPTIONS
 from newsatlas.sinks.topic import write_article_topic
 
@@ -48,3 +48,41 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.get_json_object("value", "$.source_url").alias("source_url"),
         "value",
     )
+
+
+def start_routes(
+    messages: DataFrame,
+    checkpoint_root: str,
+    topic_folder: str = None,
+    bootstrap_servers: str = None,
+    trigger: dict = None,
+):
+    """Route a stream of incoming records: well-formed articles to the articles topic,
+    everything else to the console as a fallback.
+
+    One query per sink, each filtering on the route, each with its own checkpoint.
+    Returns ``(articles_query, console_query)``.
+    """
+    with_value = _with_route(messages)
+    articles = with_value.where(F.col("route") == "articles").select(
+        F.get_json_object("value", "$.source_url").alias("source_url"), "value"
+    )
+    articles_query = write_article_topic(
+        articles,
+        f"{checkpoint_root}/articles",
+        bootstrap_servers=bootstrap_servers,
+        folder=topic_folder,
+        trigger=trigger,
+    )
+    console = with_value.where(F.col("route") == "console").select("value")
+    writer = console.writeStream.format("console").option("truncate", "false").option(
+        "checkpointLocation", f"{checkpoint_root}/console"
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return articles_query, writer.start()
+
+
+def _with_route(messages: DataFrame) -> DataFrame:
+    """The records with their route column, computed in one projection."""
+    return messages.select("topic_partition", "msg_offset", "value", route_column().alias("route"))

@@ -1,7 +1,6 @@
 """``build_articles`` against a plain-Python version of the same rules."""
 
 import re
-import sys
 from collections import Counter
 
 import duckdb

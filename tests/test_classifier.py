@@ -86,3 +86,21 @@ def test_evaluation_reports(spark):
     assert (pr["A"].support, pr["A"].predicted, pr["A"].hits, pr["A"].precision, pr["A"].recall) == (2, 1, 1, 1.0, 0.5)
     assert pr["C"].precision is None and pr["C"].recall == 0.0 and pr["C"].f1 is None
     assert sum(r.rows for r in confusion_matrix(scored).collect()) == 4
+
+
+def test_accuracy_agrees_with_the_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from conftest import data_dir
+    from newsatlas.plans import model_jobs, training as tr
+
+    root = data_dir("sf0.01")
+    model = model_jobs.topic_model(spark, root)
+    labels = clf.model_labels(model)
+    # The evaluator compares label indexes, so it can only see classes known to the model.
+    scored = tr.scored_test_rows(model, model_jobs._split(spark, root)).where(F.col("category").isin(labels))
+    mapping = spark.createDataFrame([(c, float(i)) for i, c in enumerate(labels)], "category string, label_index double")
+    evaluator = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction", metricName="accuracy")
+    ours = evaluate_accuracy(scored).collect()[0]
+    assert ours.n_test > 0
+    assert evaluator.evaluate(scored.join(mapping, "category")) == pytest.approx(ours.accuracy)

@@ -97,3 +97,10 @@ def test_unparseable_lines_are_set_aside(spark):
 
     lines = _lines(spark, ['{"category": "TECH"}', '{"category": "TE', ""])
     assert sorted(r.record_no for r in unparseable_news_lines(lines).collect()) == [2, 3]
+
+
+def test_random_split_option_covers_every_row_once(spark):
+    corpus = spark.range(0, 300).select(F.lit("news").alias("source"), F.col("id").alias("row_id"))
+    split = cp.train_test_split(corpus, method="random").collect()
+    assert sorted(r.row_id for r in split) == list(range(300))
+    assert {r.split for r in split} == {"train", "test"}

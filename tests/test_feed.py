@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from newsatlas.operators import events as ev
 from newsatlas.sources import feed

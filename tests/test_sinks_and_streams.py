@@ -185,3 +185,20 @@ def test_live_timeline_survives_a_restart(spark, scratch):
     run_to_end(start_live_timeline(read_message_table_stream(spark, f"{src}/*"), model, f"{scratch}/tl", f"{scratch}/c", AVAILABLE_NOW))
     got = sorted(map(tuple, read_current(spark, f"{scratch}/tl").collect()))
     assert partial > 0 and got == want
+
+
+def test_routes_send_articles_to_the_topic_and_the_rest_to_the_console(spark, scratch):
+    import datetime as dt
+
+    from newsatlas.streaming.staged import start_routes
+
+    t = dt.datetime(2026, 6, 1)
+    _write_messages(spark, f"{scratch}/src", [(0, 0, t, _message(0)), (0, 1, t, "{bad"), (0, 2, t, _message(2))])
+    articles, console = start_routes(
+        read_message_table_stream(spark, f"{scratch}/src"), f"{scratch}/ckpt", topic_folder=f"{scratch}/topic",
+        trigger=AVAILABLE_NOW,
+    )
+    run_to_end(articles)
+    run_to_end(console)
+    published = spark.read.parquet(f"{scratch}/topic").collect()
+    assert sorted(r.key for r in published) == ["https://a.example/0", "https://a.example/2"]
