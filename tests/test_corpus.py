@@ -13,6 +13,7 @@ def _lines(spark, lines):
 
 
 def test_json_lines_set_aside_bad_lines(spark):
+    # Made-up records for the test, including a deliberately truncated line.
     lines = _lines(
         spark,
         [
@@ -95,6 +96,8 @@ def test_csv_reader_keeps_quoted_commas_quotes_and_line_breaks(spark, scratch):
 def test_unparseable_lines_are_set_aside(spark):
     from newsatlas.sources.corpus import unparseable_news_lines
 
+    # Made-up lines for the test; the second is deliberately cut short.
+
     lines = _lines(spark, ['{"category": "TECH"}', '{"category": "TE', ""])
     assert sorted(r.record_no for r in unparseable_news_lines(lines).collect()) == [2, 3]
 

@@ -41,6 +41,7 @@ def test_manifest_keeps_export_tokens_anywhere_in_the_line(spark):
 
 
 def test_polls_ignore_failures_and_stale_bodies(spark, scratch):
+    # Made-up poll bodies for the test, including a deliberate error page.
     t0 = dt.datetime(2026, 6, 1, 0, 16)
     body = "1 a http://f/v2/20260601001500.export.CSV.zip\n2 b http://f/v2/20260601001500.mentions.CSV.zip\n3 c g"
     newer = body.replace("001500", "003000")

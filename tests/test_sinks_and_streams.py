@@ -79,6 +79,7 @@ def _small_model(spark):
 
 
 def test_stream_restart_adds_only_new_rows(spark, scratch):
+    # Made-up messages for the test; "{bad" is deliberately broken JSON.
     import datetime as dt
 
     model = _small_model(spark)
@@ -192,6 +193,7 @@ def test_routes_send_articles_to_the_topic_and_the_rest_to_the_console(spark, sc
 
     from newsatlas.streaming.staged import start_routes
 
+    # Made-up messages for the test; "{bad" is deliberately broken JSON.
     t = dt.datetime(2026, 6, 1)
     _write_messages(spark, f"{scratch}/src", [(0, 0, t, _message(0)), (0, 1, t, "{bad"), (0, 2, t, _message(2))])
     articles, console = start_routes(
