@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from newsatlas.functions.times import parse_stamp
 from newsatlas.operators.messages import conform_reason
 from newsatlas.schemas import DOCUMENT_COLUMNS, INDEX_MAPPING
-from newsatlas.sinks.versions import VersionLog
+from newsatlas.sinks.versions import DayVersions, VersionLog
 
 KEY = ["publish_date", "source_url"]
 ORDER = ["received_at", "topic_partition", "msg_offset"]
@@ -90,17 +90,9 @@ class SearchIndex:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.versions = VersionLog(spark, self.folder)
+        self.days = DayVersions(spark, self.folder, _STORED_SCHEMA)
 
     # -- layout --------------------------------------------------------------
-    def _data(self, version: int) -> str:
-        return f"{self.folder}/data/v={version}"
-
-    def _day(self, version: int, day: str) -> str:
-        return f"{self.folder}/data/v={version}/day={day}"
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.folder}/manifests/v={version}"
-
     def _rejected(self, version: int) -> str:
         return f"{self.folder}/rejected/v={version}"
 
@@ -124,20 +116,6 @@ class SearchIndex:
     def current_version(self, below: int = None):
         return self.versions.latest(below)
 
-    def _manifest(self, version) -> dict:
-        """Day -> version holding that day's documents; one row per day indexed."""
-        if version is None:
-            return {}
-        rows = self.spark.read.parquet(self._manifest_path(version)).collect()
-        return {r["day"]: r["data_version"] for r in rows}
-
-    def _stored(self, manifest: dict, days=None) -> DataFrame:
-        wanted = sorted(manifest if days is None else [d for d in days if d in manifest])
-        if not wanted:
-            return self.spark.createDataFrame([], _STORED_SCHEMA)
-        paths = [self._day(manifest[d], d) for d in wanted]
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(*paths)
-
     # -- writing -------------------------------------------------------------
     def upsert(self, classified: DataFrame, version: int = None) -> int:
         """Merge classified documents (with arrival columns) into a new version.
@@ -149,7 +127,7 @@ class SearchIndex:
         if version is None:
             current = self.current_version()
             version = 0 if current is None else current + 1
-        manifest = self._manifest(self.current_version(below=version))
+        manifest = self.days.manifest(self.current_version(below=version))
         checked = conform(classified).persist()
         try:
             checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
@@ -158,24 +136,17 @@ class SearchIndex:
             accepted = checked.where(F.col("reject_reason").isNull()).select(*_STORED_SCHEMA.fieldNames())
             # Distinct publish days of one batch: bounded by the calendar, not the data.
             days = sorted(r["day"] for r in accepted.select(_day_of("publish_date").alias("day")).distinct().collect())
-            if days:
-                merged = latest_by_key(self._stored(manifest, days).unionByName(accepted))
-                merged.withColumn("day", _day_of("publish_date")).write.mode("overwrite").partitionBy(
-                    "day"
-                ).parquet(self._data(version))
+            merged = latest_by_key(self.days.read(manifest, days).unionByName(accepted))
+            self.days.write(merged.withColumn("day", _day_of("publish_date")), "day", version, manifest, days)
         finally:
             checked.unpersist()
-        manifest.update({d: version for d in days})
-        self.spark.createDataFrame(
-            sorted(manifest.items()), "day string, data_version bigint"
-        ).coalesce(1).write.mode("overwrite").parquet(self._manifest_path(version))
         self.versions.commit(version)
         return version
 
     # -- reading -------------------------------------------------------------
     def read(self) -> DataFrame:
         """The current index content, one row per key."""
-        return self._stored(self._manifest(self.current_version())).select(*INDEX_COLUMNS)
+        return self.days.read(self.days.manifest(self.current_version())).select(*INDEX_COLUMNS)
 
     def read_rejected(self) -> DataFrame:
         try:

@@ -67,3 +67,54 @@ class VersionLog:
             self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode(
                 "overwrite"
             ).parquet(f"{self.folder}/latest")
+
+
+class DayVersions:
+    """Rows stored per publish day, each day in the version that last rewrote it.
+
+    ``data/v=<n>/day=<yyyyMMdd>/`` holds a day's rows as of version ``n``;
+    ``manifests/v=<n>/`` maps every stored day to the version holding it. A write
+    rewrites only the days it is given, so untouched days are never copied. Versions
+    become visible through the owner's ``VersionLog``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.schema = schema
+
+    def manifest(self, version) -> dict:
+        """Day -> version holding it; one row per stored day (bounded by the calendar)."""
+        if version is None:
+            return {}
+        try:
+            rows = self.spark.read.parquet(f"{self.folder}/manifests/v={version}").collect()
+        except Exception:
+            return {}
+        return {r["day"]: r["data_version"] for r in rows}
+
+    def read(self, manifest: dict, days=None):
+        """Stored rows of ``days`` (all days when None), without the day column."""
+        wanted = sorted(manifest if days is None else [d for d in days if d in manifest])
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.folder}/data/v={manifest[d]}/day={d}" for d in wanted]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, rows, day_column, version: int, manifest: dict, days) -> dict:
+        """Write ``rows`` (covering exactly ``days``) as ``version``; return the new manifest."""
+        if days:
+            rows.withColumnRenamed(day_column, "day").write.mode("overwrite").partitionBy("day").parquet(
+                f"{self.folder}/data/v={version}"
+            )
+        updated = dict(manifest)
+        updated.update({d: version for d in days})
+        self.spark.createDataFrame(sorted(updated.items()), "day string, data_version bigint").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.folder}/manifests/v={version}")
+        return updated
+
+    def read_written(self, version: int, days):
+        """The rows just written for ``days`` in ``version``."""
+        paths = [f"{self.folder}/data/v={version}/day={d}" for d in sorted(days)]
+        return self.spark.read.schema(self.schema).parquet(*paths)

@@ -1,50 +1,112 @@
-"""Live hourly article counts per category, kept current as messages stream in."""
+"""Live hourly article counts per category, kept current as messages stream in.
+
+The stream keeps, per article identity ``(publish_date, source_url)``, the copy
+received last (ties: greater partition, then offset) in a stateful aggregate without
+a watermark: a message arriving days late still updates its hour, and no bucket is
+ever closed. In update mode each micro-batch emits only the articles whose winning
+copy may have changed. Those are merged into a day-partitioned article table, and
+the hourly counts of just the touched publish days are recounted from it, so the
+maintained table always equals the batch timeline, even when copies of one article
+carry different text.
+"""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from newsatlas.functions.times import bucket_start, parse_stamp
-from newsatlas.plans.scoring import classify_articles
+from newsatlas.plans.scoring import ARRIVAL_ORDER, classify_articles
+from newsatlas.sinks.versions import DayVersions, VersionLog
+
+KEY = ["publish_date", "source_url"]
+
+_ARTICLES = T.StructType(
+    [
+        T.StructField("publish_date", T.StringType()),
+        T.StructField("source_url", T.StringType()),
+        T.StructField("bucket_start", T.TimestampType()),
+        T.StructField("category", T.StringType()),
+    ]
+)
+_COUNTS = T.StructType(
+    [
+        T.StructField("bucket_start", T.TimestampType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("articles", T.LongType()),
+    ]
+)
 
 
-def live_timeline(messages: DataFrame, model: PipelineModel, interval_seconds: int = 3600) -> DataFrame:
-    """Streaming counts per ``(bucket_start, category)``, once per article identity.
+def latest_copies(messages: DataFrame, model: PipelineModel, interval_seconds: int = 3600) -> DataFrame:
+    """Streaming ``(publish_date, source_url, bucket_start, category)`` of each article's
+    winning copy, as a stateful aggregate over the classified stream."""
+    docs = classify_articles(messages, model, keep_provenance=True)
+    timed = docs.withColumn("published_at", parse_stamp(F.col("publish_date"))).where(
+        F.col("published_at").isNotNull()
+    )
+    winner = timed.groupBy(*KEY).agg(
+        F.max(F.struct(*ARRIVAL_ORDER, "predictedString", "published_at")).alias("w")
+    )
+    return winner.select(
+        *KEY,
+        bucket_start(F.col("w.published_at"), interval_seconds).alias("bucket_start"),
+        F.col("w.predictedString").alias("category"),
+    )
 
-    Deduplication on ``(publish_date, source_url)`` keeps replays from counting twice;
-    copies of a message carry the same text and so the same category. Neither step
-    has a watermark: a message arriving days late still updates its hour, and no
-    bucket is ever closed. Both state stores live in the query's checkpoint.
-    """
-    docs = classify_articles(messages, model)
-    unique = docs.dropDuplicates(["publish_date", "source_url"])
-    timed = unique.select(
-        parse_stamp(F.col("publish_date")).alias("published_at"),
-        F.col("predictedString").alias("category"),
-    ).where(F.col("published_at").isNotNull())
-    return timed.groupBy(
-        bucket_start(F.col("published_at"), interval_seconds).alias("bucket_start"), "category"
-    ).agg(F.count(F.lit(1)).alias("articles"))
+
+class TimelineTable:
+    """Hourly counts per category, with the per-article table they are counted from."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.log = VersionLog(spark, self.folder)
+        self.articles = DayVersions(spark, f"{self.folder}/articles", _ARTICLES)
+        self.counts = DayVersions(spark, f"{self.folder}/counts", _COUNTS)
+
+    def apply(self, changed: DataFrame, version: int) -> None:
+        """Merge changed winners and recount their days; replaying a version is idempotent."""
+        base = self.log.latest(below=version)
+        article_days = self.articles.manifest(base)
+        count_days = self.counts.manifest(base)
+        day = F.substring("publish_date", 1, 8)
+        # Distinct publish days of one micro-batch: bounded by the calendar.
+        days = sorted(r["day"] for r in changed.select(day.alias("day")).distinct().collect())
+        if days:
+            stored = self.articles.read(article_days, days)
+            merged = stored.join(changed.select(*KEY), KEY, "left_anti").unionByName(
+                changed.select(*_ARTICLES.fieldNames())
+            )
+            article_days = self.articles.write(merged.withColumn("day", day), "day", version, article_days, days)
+            recount = (
+                self.articles.read_written(version, days)
+                .groupBy(day.alias("day"), "bucket_start", "category")
+                .agg(F.count(F.lit(1)).alias("articles"))
+            )
+            count_days = self.counts.write(recount, "day", version, count_days, days)
+        else:
+            self.articles.write(None, "day", version, article_days, [])
+            self.counts.write(None, "day", version, count_days, [])
+        self.log.commit(version)
+
+    def read(self) -> DataFrame:
+        """The maintained counts: ``(bucket_start, category, articles)``."""
+        return self.counts.read(self.counts.manifest(self.log.latest()))
 
 
 def start_live_timeline(
     messages: DataFrame, model: PipelineModel, folder: str, checkpoint: str, trigger: dict = None
 ) -> StreamingQuery:
-    """Maintain the timeline table at ``folder``.
-
-    Update mode emits only the buckets a micro-batch changed; each batch merges them
-    into the stored table by key (a bucket's new count replaces its old one), so the
-    table always equals the full aggregate, and replaying a batch rewrites the same
-    values.
-    """
-    from newsatlas.streaming.tables import merge_by_key
+    """Maintain the timeline table at ``folder`` from a message stream."""
+    table = TimelineTable(messages.sparkSession, folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, folder, ["bucket_start", "category"], batch_id)
+        table.apply(batch, batch_id)
 
     writer = (
-        live_timeline(messages, model)
+        latest_copies(messages, model)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)

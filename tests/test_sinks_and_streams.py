@@ -17,8 +17,7 @@ from newsatlas.sources.messages import MESSAGE_TABLE_SCHEMA, read_message_table_
 from newsatlas.streaming.ingest import start_ingest
 from newsatlas.streaming.scoring import AVAILABLE_NOW, run_to_end, start_stream_classify
 from newsatlas.streaming.staged import stream_staged_articles
-from newsatlas.streaming.tables import read_current
-from newsatlas.streaming.timeline import start_live_timeline
+from newsatlas.streaming.timeline import TimelineTable, start_live_timeline
 from newsatlas.streaming.upsert import start_stream_upsert
 from newsatlas.tables import read_table
 
@@ -125,7 +124,7 @@ def test_streams_equal_batch_on_real_tables(spark, scratch):
     src = f"{scratch}/topic"
     messages.write.parquet(src)
     run_to_end(start_live_timeline(read_message_table_stream(spark, src, 1), model, f"{scratch}/tl", f"{scratch}/c1", AVAILABLE_NOW))
-    got = sorted(map(tuple, read_current(spark, f"{scratch}/tl").collect()))
+    got = sorted(map(tuple, TimelineTable(spark, f"{scratch}/tl").read().collect()))
     assert got == want_timeline
 
     index = SearchIndex(spark, f"{scratch}/index")
@@ -167,7 +166,7 @@ def test_index_upsert_rewrites_only_touched_days(spark, scratch):
     )
     index.upsert(classify_articles(first, model, keep_provenance=True))
     index.upsert(classify_articles(second, model, keep_provenance=True))
-    assert index._manifest(index.current_version()) == {"20260601": 0, "20260602": 1}
+    assert index.days.manifest(index.current_version()) == {"20260601": 0, "20260602": 1}
     titles = sorted((r.publish_date, r.title) for r in index.read().collect())
     assert titles == [("20260601001500", "T"), ("20260602001500", "late copy")]
 
@@ -181,10 +180,10 @@ def test_live_timeline_survives_a_restart(spark, scratch):
     cut = F.col("msg_offset") % 2 == 0
     messages.where(cut).write.parquet(f"{src}/a")
     run_to_end(start_live_timeline(read_message_table_stream(spark, f"{src}/*"), model, f"{scratch}/tl", f"{scratch}/c", AVAILABLE_NOW))
-    partial = read_current(spark, f"{scratch}/tl").count()
+    partial = TimelineTable(spark, f"{scratch}/tl").read().count()
     messages.where(~cut).write.parquet(f"{src}/b")
     run_to_end(start_live_timeline(read_message_table_stream(spark, f"{src}/*"), model, f"{scratch}/tl", f"{scratch}/c", AVAILABLE_NOW))
-    got = sorted(map(tuple, read_current(spark, f"{scratch}/tl").collect()))
+    got = sorted(map(tuple, TimelineTable(spark, f"{scratch}/tl").read().collect()))
     assert partial > 0 and got == want
 
 
@@ -204,3 +203,19 @@ def test_routes_send_articles_to_the_topic_and_the_rest_to_the_console(spark, sc
     run_to_end(console)
     published = spark.read.parquet(f"{scratch}/topic").collect()
     assert sorted(r.key for r in published) == ["https://a.example/0", "https://a.example/2"]
+
+
+def test_live_timeline_counts_the_copy_received_last(spark, scratch):
+    import datetime as dt
+
+    model = _small_model(spark)
+    t = dt.datetime(2026, 6, 1, 1)
+    first = json.loads(_message(0))
+    later = dict(first, text="goal match goal")
+    src = f"{scratch}/src"
+    _write_messages(spark, f"{src}/a", [(0, 0, t, json.dumps(first)), (0, 1, t, _message(1))])
+    run_to_end(start_live_timeline(read_message_table_stream(spark, f"{src}/*"), model, f"{scratch}/tl", f"{scratch}/c", AVAILABLE_NOW))
+    _write_messages(spark, f"{src}/b", [(0, 2, t + dt.timedelta(hours=5), json.dumps(later))])
+    run_to_end(start_live_timeline(read_message_table_stream(spark, f"{src}/*"), model, f"{scratch}/tl", f"{scratch}/c", AVAILABLE_NOW))
+    got = sorted(map(tuple, TimelineTable(spark, f"{scratch}/tl").read().collect()))
+    assert got == [(dt.datetime(2026, 6, 1, 0, 0), "POLITICS", 1), (dt.datetime(2026, 6, 1, 0, 0), "SPORTS", 1)]
