@@ -30,12 +30,15 @@ def _clean(text):
     return _STRIP.sub("", " ".join(text.split()))
 
 
-def brute_force_articles(folder):
+def brute_force_stages(folder):
+    """Per-stage results of the article rules, computed row by row in Python."""
     con = duckdb.connect()
     lines = con.execute(f"SELECT snapshot, row_no, line FROM '{folder}/event_lines.parquet'").fetchall()
     pages = con.execute(f"SELECT url, fetched_at, html FROM '{folder}/fetched_pages.parquet'").fetchall()
-    firsts = {}
+    firsts, line_counts, complete_counts = {}, Counter(), Counter()
     for snapshot, row_no, line in lines:
+        stamp = snapshot.split(".")[0]
+        line_counts[stamp] += 1
         fields = line.split("\t")
 
         def get(i):
@@ -45,7 +48,8 @@ def brute_force_articles(folder):
         row = (get(52), get(53), lat, lon, get(60))
         if any(v is None for v in row) or lat == lon:
             continue
-        key = (snapshot.split(".")[0], row[4])
+        complete_counts[stamp] += 1
+        key = (stamp, row[4])
         if key not in firsts or row_no < firsts[key][0]:
             firsts[key] = (row_no, row)
     latest = {}
@@ -58,15 +62,62 @@ def brute_force_articles(folder):
         candidate = (fetched_at, title, description)
         if url not in latest or candidate > latest[url]:
             latest[url] = candidate
+    attached = {}
+    for (stamp, url), (row_no, row) in firsts.items():
+        if url in latest:
+            title, description = _clean(latest[url][1]), _clean(latest[url][2])
+            attached[(stamp, row_no)] = (url, title, description, title + " " + description)
+        else:
+            attached[(stamp, row_no)] = (url, None, None, None)
+    return firsts, attached, line_counts, complete_counts
+
+
+def article_rows(firsts, attached, keep_failed=False, stamps=None):
     out = Counter()
     for (stamp, url), (row_no, row) in firsts.items():
-        if url not in latest:
+        if stamps is not None and stamp not in stamps:
             continue
-        title, description = _clean(latest[url][1]), _clean(latest[url][2])
-        out[(row_no, row[0], row[1], round(row[2], 6), round(row[3], 6), url, title, description, title + " " + description, stamp)] += 1
+        _, title, description, text = attached[(stamp, row_no)]
+        if text is None:
+            if not keep_failed:
+                continue
+            title = description = text = " "
+        out[(row_no, row[0], row[1], round(row[2], 6), round(row[3], 6), url, title, description, text, stamp)] += 1
     return out
 
 
+def brute_force_articles(folder):
+    firsts, attached, _, _ = brute_force_stages(folder)
+    return article_rows(firsts, attached)
+
+
+def _spark_articles(df):
+    return Counter((r[0], r[1], r[2], round(r[3], 6), round(r[4], 6), *r[5:]) for r in df.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_article_stages_match_brute_force(spark, folder):
+    from newsatlas.plans import feed_jobs
+
+    root = data_dir(folder)
+    firsts, attached, line_counts, complete_counts = brute_force_stages(root)
+    got = {(r.snapshot_id, r.row_no): (r.source_url, r.title, r.description, r.text)
+           for r in feed_jobs.attach_page_metadata(spark, root).collect()}
+    assert got == attached
+    assert _spark_articles(feed_jobs.drop_unscraped(spark, root)) == article_rows(firsts, attached, keep_failed=True)
+    stages = {r.publish_date: (r.lines, r.complete, r.first_per_url, r.articles)
+              for r in feed_jobs.snapshot_stage_counts(spark, root).collect()}
+    per_first = Counter(stamp for stamp, _ in firsts)
+    per_article = Counter(stamp for (stamp, url), (row_no, _) in firsts.items() if attached[(stamp, row_no)][3] is not None)
+    assert stages == {s: (line_counts[s], complete_counts[s], per_first[s], per_article[s]) for s in line_counts}
+    listed = {r[0] for r in duckdb.connect().execute(
+        f"SELECT DISTINCT split_part(split_part(t, '/', -1), '.', 1) FROM (SELECT unnest(regexp_split_to_array(line, '\\s+')) AS t "
+        f"FROM '{root}/master_list.parquet') WHERE contains(t, 'export')").fetchall()}
+    in_range = {s for s in listed if "20260610000000" <= s <= "20260611234500"}
+    history = _spark_articles(feed_jobs.load_history_range(spark, root))
+    assert history == article_rows(firsts, attached, stamps=in_range)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_build_articles_matches_brute_force(spark, folder):
     root = data_dir(folder)
