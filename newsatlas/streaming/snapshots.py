@@ -3,43 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsatlas.sinks.versions import VersionLog
 from newsatlas.sources.feed import first_sighting
 
 
 class NewSnapshotTracker:
     """Remembers which export URLs were already emitted, across runs.
 
-    Each ``poll`` finds every export URL at the poll that first showed it, keeps
-    those not yet in the ``seen`` table (an anti-join on the URL) and appends them.
-    The seen table grows by one row per snapshot (96 a day), so it stays small next
-    to the polls.
+    Each ``poll`` finds every export URL at the poll that first showed it and keeps
+    those that no committed earlier run emitted (an anti-join on the URL). The run's
+    output is written as ``batches/run=<n>`` and then committed, so a run that fails
+    part-way is simply written again by the next poll: nothing is lost and nothing is
+    emitted twice. The emitted URLs grow by one row per snapshot (96 a day), so they
+    stay small next to the polls.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.seen_path = f"{self.folder}/seen"
+        self.log = VersionLog(spark, self.folder)
 
-    def _seen(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.seen_path)
-        except Exception:
+    def _seen(self, last_run) -> DataFrame:
+        if last_run is None:
             return None
+        emitted = self.spark.read.parquet(f"{self.folder}/batches")
+        return emitted.where(F.col("run") <= last_run).select("export_url")
 
     def poll(self, update_polls: DataFrame) -> DataFrame:
         """New snapshots ``(export_url, snapshot_id, poll_id, polled_at)``; records them."""
+        last = self.log.latest()
         sightings = first_sighting(update_polls)
-        seen = self._seen()
-        fresh = sightings if seen is None else sightings.join(seen.select("export_url"), "export_url", "left_anti")
-        batch = f"{self.folder}/batches/run={self._next_run()}"
-        fresh.write.mode("overwrite").parquet(batch)
-        emitted = self.spark.read.parquet(batch)
-        emitted.write.mode("append").parquet(self.seen_path)
-        return emitted
-
-    def _next_run(self) -> int:
-        try:
-            runs = self.spark.read.parquet(f"{self.folder}/batches").select(F.max("run")).collect()[0][0]
-            return 0 if runs is None else runs + 1
-        except Exception:
-            return 0
+        seen = self._seen(last)
+        fresh = sightings if seen is None else sightings.join(seen, "export_url", "left_anti")
+        run = 0 if last is None else last + 1
+        path = f"{self.folder}/batches/run={run}"
+        fresh.write.mode("overwrite").parquet(path)
+        self.log.commit(run)
+        return self.spark.read.parquet(path)
