@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from newsatlas.functions.geo import to_double
 from newsatlas.functions.urls import last_segment_stem, name_stem
 from newsatlas.schemas import EVENT_FIELD_POSITIONS, EVENT_LINE_FIELDS, EVENT_LINE_SCHEMA
-
 from newsatlas.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -246,9 +245,9 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     """``(snapshot, row_no, line)`` from whole-text rows with their source file."""
     named = files.select(
         F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("snapshot"),
-        F.regexp_replace(F.col("value"), "\n$", "").alias("value"),
+        F.regexp_replace(F.col("value"), "\n\\z", "").alias("value"),
     )
     return named.select(
         "snapshot",
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("row_no", "line"),
-    ).select("snapshot", F.col("row_no").cast("bigint"), F.regexp_replace("line", "\r$", "").alias("line"))
+    ).select("snapshot", F.col("row_no").cast("bigint"), F.regexp_replace("line", "\r\\z", "").alias("line"))
