@@ -10,3 +10,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly ``path``.
+
+    The file stream source watches folders or globs, not a lone file; a one-character
+    class around the last character turns the file path into an equivalent glob.
+    """
+    return path[:-1] + "[" + path[-1] + "]"
