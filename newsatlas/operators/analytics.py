@@ -202,3 +202,20 @@ def class_precision_recall(scored: DataFrame) -> DataFrame:
         2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
     )
     return with_pr.withColumn("f1", f1)
+
+
+def category_trend_by_day(docs: DataFrame) -> DataFrame:
+    """Documents per UTC publish day and category, with the change from the previous
+    listed day of that category (null on its first day).
+
+    Counts are aggregated first; the per-category ``lag`` then runs over at most one
+    row per day, never over the documents.
+    """
+    published_at = parse_stamp(F.col("publish_date"))
+    daily = (
+        docs.where(published_at.isNotNull())
+        .groupBy(F.substring("publish_date", 1, 8).alias("day"), F.col("predictedString").alias("category"))
+        .agg(F.count(F.lit(1)).alias("articles"))
+    )
+    previous = F.lag("articles").over(Window.partitionBy("category").orderBy("day"))
+    return daily.withColumn("change", F.col("articles") - previous)

@@ -88,3 +88,14 @@ def lines_of_snapshots(event_lines: DataFrame, snapshots: DataFrame, start: str,
     )
     members = snapshots.select(F.concat("snapshot_id", F.lit(".export.CSV")).alias("snapshot"))
     return bounded.join(members, "snapshot", "left_semi")
+
+
+def country_page_coverage(event_lines: DataFrame, fetched_pages: DataFrame) -> DataFrame:
+    """Per country code: first complete events per URL, how many have a valid page, and
+    that share; low shares point at publishers that block or break the fetcher."""
+    joined = events_with_pages(event_lines, fetched_pages)
+    return (
+        joined.groupBy("country_code")
+        .agg(F.count(F.lit(1)).alias("events"), F.count(F.col("text")).alias("with_page"))
+        .withColumn("share", F.col("with_page") / F.col("events"))
+    )

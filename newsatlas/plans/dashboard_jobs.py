@@ -60,3 +60,8 @@ def search_articles(spark: SparkSession, root: str, terms=("election", "vote"),
 def host_category_mix(spark: SparkSession, root: str, min_articles: int = 20) -> DataFrame:
     """For sizeable publishers: documents and share per predicted category."""
     return an.host_category_mix(documents(spark, root), min_articles)
+
+
+def category_trend_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per UTC day and predicted category, with the change from the day before."""
+    return an.category_trend_by_day(documents(spark, root))

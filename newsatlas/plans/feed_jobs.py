@@ -190,3 +190,8 @@ def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Quarter hours the file list skips between its first and last export snapshot."""
     return feed.snapshot_gaps(read_table(spark, root, "master_list"))
+
+
+def country_page_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per country code: first complete events, those with a valid page, and the share."""
+    return art.country_page_coverage(_lines(spark, root), _pages(spark, root))

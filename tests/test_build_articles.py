@@ -137,3 +137,16 @@ def test_collapse_whitespace_matches_python_split_for_every_code_point(spark):
     got = {r.c: r.t for r in df.select("c", collapse_whitespace(F.col("s")).alias("t")).collect()}
     bad = [hex(c) for c in points if got[c] != " ".join(f" a{chr(c)}{chr(c)}b ".split())]
     assert bad == []
+
+
+def test_country_page_coverage_matches_brute_force(spark):
+    from newsatlas.plans import feed_jobs
+
+    root = data_dir("sf0.01")
+    firsts, attached, _, _ = brute_force_stages(root)
+    events, with_page = Counter(), Counter()
+    for (stamp, url), (row_no, row) in firsts.items():
+        events[row[1]] += 1
+        with_page[row[1]] += attached[(stamp, row_no)][3] is not None
+    got = {r.country_code: (r.events, r.with_page) for r in feed_jobs.country_page_coverage(spark, root).collect()}
+    assert got == {c: (events[c], with_page[c]) for c in events}
