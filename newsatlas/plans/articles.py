@@ -9,9 +9,19 @@ from newsatlas.schemas import ARTICLE_FIELDS
 from newsatlas.sources.feed import parse_events
 
 
-def events_with_pages(event_lines: DataFrame, fetched_pages: DataFrame) -> DataFrame:
-    """First complete event per URL and snapshot, with its page fields (null if none)."""
+def events_with_pages(event_lines: DataFrame, fetched_pages: DataFrame, prune_pages: bool = False) -> DataFrame:
+    """First complete event per URL and snapshot, with its page fields (null if none).
+
+    Page heads are parsed before any shuffle, so only short fields move. With
+    ``prune_pages`` the pages are first semi-joined to the URLs the events need; that
+    pays off when the events cover a short range (a history load), since the small
+    URL set is broadcast and pages outside it are never parsed. For a full build it
+    would shuffle whole page bodies, so it is off by default.
+    """
     firsts = first_event_per_url(complete_events(parse_events(event_lines)))
+    if prune_pages:
+        needed = firsts.select(F.col("source_url").alias("url")).distinct()
+        fetched_pages = fetched_pages.join(needed, "url", "left_semi")
     return attach_page_metadata(firsts, page_metadata(fetched_pages))
 
 
@@ -33,16 +43,18 @@ def shape_articles(rows: DataFrame) -> DataFrame:
 
 
 def build_articles(
-    event_lines: DataFrame, fetched_pages: DataFrame, keep_failed: bool = False
+    event_lines: DataFrame, fetched_pages: DataFrame, keep_failed: bool = False, prune_pages: bool = False
 ) -> DataFrame:
     """Cleaned, deduplicated, titled articles from snapshot lines and fetched pages.
 
     Steps: parse the 61-field lines; drop equal-coordinate and incomplete events; keep
     the first event per URL in each snapshot; attach the cleaned title and description
     of the URL's latest valid page; drop events without one (``keep_failed`` keeps them
-    with single-space fields instead).
+    with single-space fields instead). ``prune_pages`` suits short ranges (see
+    ``events_with_pages``).
     """
-    return shape_articles(drop_unscraped(events_with_pages(event_lines, fetched_pages), keep_failed))
+    rows = events_with_pages(event_lines, fetched_pages, prune_pages)
+    return shape_articles(drop_unscraped(rows, keep_failed))
 
 
 def snapshot_stage_counts(event_lines: DataFrame, fetched_pages: DataFrame) -> DataFrame:

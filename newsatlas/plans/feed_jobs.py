@@ -166,7 +166,7 @@ def load_history_range(
     listed = feed.snapshots_in_range(read_table(spark, root, "master_list"), start, end)
     lines = art.lines_of_snapshots(_lines(spark, root), listed, start, end)
     folder = folder or new_folder(spark, "history-articles")
-    write_staged(art.build_articles(lines, _pages(spark, root)), folder)
+    write_staged(art.build_articles(lines, _pages(spark, root), prune_pages=True), folder)
     return read_staged_articles(spark, folder)
 
 
