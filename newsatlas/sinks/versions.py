@@ -104,9 +104,11 @@ class DayVersions:
     def write(self, rows, day_column, version: int, manifest: dict, days) -> dict:
         """Write ``rows`` (covering exactly ``days``) as ``version``; return the new manifest."""
         if days:
-            rows.withColumnRenamed(day_column, "day").write.mode("overwrite").partitionBy("day").parquet(
-                f"{self.folder}/data/v={version}"
-            )
+            # Rebalance on the day: adaptive execution merges small days into few files
+            # and splits a large day over several tasks.
+            rows.withColumnRenamed(day_column, "day").hint("rebalance", "day").write.mode(
+                "overwrite"
+            ).partitionBy("day").parquet(f"{self.folder}/data/v={version}")
         updated = dict(manifest)
         updated.update({d: version for d in days})
         self.spark.createDataFrame(sorted(updated.items()), "day string, data_version bigint").coalesce(1).write.mode(

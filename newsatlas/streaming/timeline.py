@@ -103,7 +103,13 @@ def start_live_timeline(
     table = TimelineTable(messages.sparkSession, folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, batch_id)
+        # The batch is read three times (days, keys, rows); keep it instead of
+        # recomputing the scoring and the stateful aggregate for each read.
+        batch.persist()
+        try:
+            table.apply(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         latest_copies(messages, model)
