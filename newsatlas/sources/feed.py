@@ -174,6 +174,14 @@ def _unzip_first_member(batches):
                 )
 
 
+def unzip_archives(archives: DataFrame) -> DataFrame:
+    """Lines of the first member of each archive in a ``content`` (binary) column:
+    ``(member, row_no, line)``, numbered in file order, emitted in bounded batches."""
+    return archives.where(F.col("content").isNotNull()).select("content").mapInPandas(
+        _unzip_first_member, ARCHIVE_LINE_SCHEMA
+    )
+
+
 def read_snapshot_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """Lines of the first member of every ZIP archive under ``path``.
 
@@ -189,7 +197,7 @@ def read_snapshot_archives(spark: SparkSession, path: str, glob: str = "*.zip")
         .load(path)
         .select("content")
     )
-    return archives.mapInPandas(_unzip_first_member, ARCHIVE_LINE_SCHEMA)
+    return unzip_archives(archives)
 
 
 # --- event lines -------------------------------------------------------------------

@@ -143,3 +143,39 @@ def test_snapshot_gaps_lists_missing_quarter_hours(spark):
     )
     gaps = sorted(tuple(r) for r in feed.snapshot_gaps(lines).collect())
     assert gaps == [("20260602001500", dt.datetime(2026, 6, 2, 0, 15))]
+
+
+def test_download_and_unzip_selected_snapshots(spark):
+    import io
+    import zipfile
+
+    from newsatlas.sources.fetch import download_files
+
+    def archive(name, lines):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as out:
+            out.writestr(name, "\n".join(lines) + "\n")
+        return buffer.getvalue()
+
+    # Made-up archives served by a fake transport; no network is used.
+    served = {
+        "http://f/v2/20260615001500.export.CSV.zip": archive("20260615001500.export.CSV", ["a", "b"]),
+        "http://f/v2/20260615003000.export.CSV.zip": archive("20260615003000.export.CSV", ["c"]),
+    }
+
+    def transport(url):
+        return (200, served[url], None) if url in served else (404, None, None)
+
+    listing = spark.createDataFrame(
+        [(i, f"1 c {u}") for i, u in enumerate(list(served) + ["http://f/v2/20260615004500.export.CSV.zip"])],
+        "line_no long, line string",
+    )
+    downloads = download_files(feed.select_snapshots(listing, "20260615"), transport=transport)
+    lines = sorted(tuple(r) for r in feed.unzip_archives(downloads).collect())
+    assert lines == [
+        ("20260615001500.export.CSV", 0, "a"),
+        ("20260615001500.export.CSV", 1, "b"),
+        ("20260615003000.export.CSV", 0, "c"),
+    ]
+    missing = [r for r in downloads.collect() if r.content is None]
+    assert [(r.url, r.status) for r in missing] == [("http://f/v2/20260615004500.export.CSV.zip", 404)]
