@@ -23,3 +23,16 @@ def in_window(longitude: Column, latitude: Column, bbox) -> Column:
         & longitude.between(min_lon, max_lon)
         & latitude.between(min_lat, max_lat)
     )
+
+
+def decimal_text(col: Column) -> Column:
+    """A double as plain decimal text that parses back to the same double.
+
+    Spark prints doubles below 1e-3 or from 1e7 on in exponent form (``1.0E-4``).
+    Those go through ``decimal(38, 30)`` (exact for the shortest form of any value
+    from 1e-13 to 1e8) with trailing zeros trimmed; other values keep Spark's text.
+    """
+    text = col.cast("string")
+    exact = col.try_cast("decimal(38,30)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), "\\.$", ".0")
+    return F.when(text.contains("E") & exact.isNotNull(), trimmed).otherwise(text)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsatlas.functions.geo import geo_point, to_double
+from newsatlas.functions.geo import decimal_text, geo_point, to_double
 from newsatlas.functions.times import parse_stamp, stamp_day
 from newsatlas.functions.urls import url_host
 from newsatlas.schemas import ARTICLE_FIELDS
@@ -147,7 +147,14 @@ def encode_messages(articles: DataFrame) -> DataFrame:
     Numbers become their decimal text, empty strings are written as null and nulls
     are written, not omitted, so every message has the same ten keys.
     """
-    fields = [F.nullif(F.col(n).cast("string"), F.lit("")).alias(n) for n in ARTICLE_FIELDS]
+    types = dict(articles.dtypes)
+
+    def text(name):
+        if types.get(name) in ("double", "float"):
+            return decimal_text(F.col(name))
+        return F.col(name).cast("string")
+
+    fields = [F.nullif(text(n), F.lit("")).alias(n) for n in ARTICLE_FIELDS]
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return articles.select("publish_date", "source_url", value.alias("value"))
 
