@@ -40,3 +40,38 @@ class NewSnapshotTracker:
         fresh.write.mode("overwrite").parquet(path)
         self.log.commit(run)
         return self.spark.read.parquet(path)
+
+
+POLL_SCHEMA = "poll_id bigint, polled_at timestamp, body string"
+
+
+def start_snapshot_watch(
+    spark: SparkSession, polls_folder: str, tracker: NewSnapshotTracker, checkpoint: str, trigger: dict = None
+):
+    """Follow a folder of captured polls and emit each new export snapshot once.
+
+    Every micro-batch of polls goes through ``tracker.poll``: sightings are reduced to
+    the earliest poll per URL and anti-joined with every URL an earlier run emitted.
+    Polls arrive in time order, so a URL's first batch holds its earliest poll. The
+    default trigger checks every 15 minutes, the feed's publishing interval.
+    """
+    polls = spark.readStream.schema(POLL_SCHEMA).parquet(polls_folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tracker.poll(batch)
+
+    return (
+        polls.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(handle)
+        .trigger(**(trigger or {"processingTime": "15 minutes"}))
+        .start()
+    )
+
+
+def emitted_snapshots(tracker: NewSnapshotTracker) -> DataFrame:
+    """Every snapshot the tracker emitted across committed runs."""
+    last = tracker.log.latest()
+    if last is None:
+        return tracker.spark.createDataFrame([], "export_url string, snapshot_id string, poll_id bigint, polled_at timestamp")
+    emitted = tracker.spark.read.parquet(f"{tracker.folder}/batches")
+    return emitted.where(F.col("run") <= last).drop("run")

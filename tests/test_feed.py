@@ -179,3 +179,21 @@ def test_download_and_unzip_selected_snapshots(spark):
     ]
     missing = [r for r in downloads.collect() if r.content is None]
     assert [(r.url, r.status) for r in missing] == [("http://f/v2/20260615004500.export.CSV.zip", 404)]
+
+
+def test_snapshot_watch_emits_each_snapshot_once_across_batches(spark, scratch):
+    from newsatlas.streaming.scoring import run_to_end
+    from newsatlas.streaming.snapshots import emitted_snapshots, start_snapshot_watch
+
+    t0 = dt.datetime(2026, 6, 1, 0, 16)
+    # Made-up poll bodies for the test.
+    body = "1 a http://f/v2/20260601001500.export.CSV.zip\n2 b m\n3 c g"
+    newer = body.replace("001500", "003000")
+    schema = "poll_id long, polled_at timestamp, body string"
+    spark.createDataFrame([(1, t0, body), (2, t0 + dt.timedelta(minutes=5), body)], schema).write.parquet(f"{scratch}/polls/a")
+    tracker = NewSnapshotTracker(spark, f"{scratch}/seen")
+    run_to_end(start_snapshot_watch(spark, f"{scratch}/polls/*", tracker, f"{scratch}/ckpt", {"availableNow": True}))
+    spark.createDataFrame([(3, t0 + dt.timedelta(minutes=10), body), (4, t0 + dt.timedelta(minutes=15), newer)], schema).write.parquet(f"{scratch}/polls/b")
+    run_to_end(start_snapshot_watch(spark, f"{scratch}/polls/*", tracker, f"{scratch}/ckpt", {"availableNow": True}))
+    got = sorted((r.snapshot_id, r.poll_id) for r in emitted_snapshots(tracker).collect())
+    assert got == [("20260601001500", 1), ("20260601003000", 4)]
