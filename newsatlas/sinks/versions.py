@@ -58,15 +58,15 @@ class VersionLog:
         return version
 
     def commit(self, version: int) -> None:
-        """Publish ``version`` and advance the pointer if it is the newest."""
-        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("overwrite").parquet(
-            self._marker(version)
-        )
-        pointer = self._pointer()
-        if pointer is None or version >= pointer:
-            self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(f"{self.folder}/latest")
+        """Publish ``version`` and point ``latest`` at it.
+
+        The pointer is only a starting hint: ``latest`` walks forward over committed
+        markers, so a replayed older version moving it back costs a few checks and
+        never hides a newer version.
+        """
+        marker = self.spark.createDataFrame([(version,)], "version bigint").coalesce(1)
+        marker.write.mode("overwrite").parquet(self._marker(version))
+        marker.write.mode("overwrite").parquet(f"{self.folder}/latest")
 
 
 class DayVersions:
