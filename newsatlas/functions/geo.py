@@ -26,13 +26,15 @@ def in_window(longitude: Column, latitude: Column, bbox) -> Column:
 
 
 def decimal_text(col: Column) -> Column:
-    """A double as plain decimal text that parses back to the same double.
+    """A double as decimal text that parses back to the same double.
 
     Spark prints doubles below 1e-3 or from 1e7 on in exponent form (``1.0E-4``).
-    Those go through ``decimal(38, 30)`` (exact for the shortest form of any value
-    from 1e-13 to 1e8) with trailing zeros trimmed; other values keep Spark's text.
+    Those are written through ``decimal(38, 30)`` with trailing zeros trimmed when
+    that text reads back as the same double (any value from about 1e-13 to 1e8);
+    values outside that range keep Spark's exact exponent form.
     """
     text = col.cast("string")
-    exact = col.try_cast("decimal(38,30)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), "\\.$", ".0")
-    return F.when(text.contains("E") & exact.isNotNull(), trimmed).otherwise(text)
+    exact = col.try_cast("decimal(38,30)")
+    trimmed = F.regexp_replace(F.regexp_replace(exact.cast("string"), "0+$", ""), "\\.$", ".0")
+    plain_is_exact = exact.isNotNull() & (exact.cast("double") == col)
+    return F.when(text.contains("E") & plain_is_exact, trimmed).otherwise(text)

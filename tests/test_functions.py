@@ -52,7 +52,7 @@ def test_search_tokens_and_file_stems(spark):
 def test_decimal_text_round_trips_without_exponents(spark):
     from newsatlas.functions.geo import decimal_text
 
-    values = [0.0001, -0.00012345678901234567, 12.5, 0.0, -0.0, 1.0e7, 123456789.123, 45.123456789012345, None]
+    values = [0.0001, -0.00012345678901234567, 12.5, 0.0, -0.0, 1.0e7, 123456789.123, 45.123456789012345, 5.5e-283, None]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     texts = [r.t for r in df.select(decimal_text(F.col("x")).alias("t")).collect()]
     assert texts[0] == "0.0001" and texts[4] in ("-0.0", "0.0") and texts[5] == "10000000.0"
