@@ -64,3 +64,69 @@ def test_encode_then_decode_gives_back_the_fields(spark, rows):
         for d in decoded
     )
     assert got == want
+
+
+_FIELD_VALUE = st.one_of(st.none(), _TEXT)
+
+
+@_SETTINGS
+@given(
+    st.lists(
+        st.one_of(
+            st.dictionaries(st.sampled_from(ARTICLE_FIELDS), _FIELD_VALUE).map(lambda d: ("object", d)),
+            _TEXT.map(lambda t: ("text", t)),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_decode_matches_python_json(spark, items):
+    import json
+
+    # Made-up message values for the test; the plain-text ones are deliberately not JSON.
+    values = [json.dumps(v, ensure_ascii=bool(i % 2)) if kind == "object" else v for i, (kind, v) in enumerate(items)]
+    df = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)],
+                               "topic_partition int, msg_offset long, received_at timestamp, value string")
+    got = {r.msg_offset: tuple(getattr(r, n) for n in ARTICLE_FIELDS) for r in decode_messages(df).collect()}
+    for i, value in enumerate(values):
+        try:
+            parsed = json.loads(value)
+        except ValueError:
+            parsed = None
+        if not isinstance(parsed, dict):
+            assert got[i] == (None,) * len(ARTICLE_FIELDS), value
+        else:
+            assert got[i] == tuple(parsed.get(n) for n in ARTICLE_FIELDS), value
+
+
+@_SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["s1", "s2"]),
+            st.integers(0, 50),
+            st.sampled_from(["u1", "u2", "U1", "u3"]),
+            st.one_of(st.none(), st.sampled_from([0.0, 1.0, 2.5])),
+            st.one_of(st.none(), st.sampled_from([0.0, 1.0, 3.5])),
+            st.one_of(st.none(), st.just("c")),
+        ),
+        min_size=1,
+        max_size=40,
+        unique_by=lambda r: (r[0], r[1]),
+    )
+)
+def test_first_event_per_url_matches_python(spark, rows):
+    from newsatlas.operators.events import complete_events, first_event_per_url
+
+    df = spark.createDataFrame(
+        [(s, n, "p", c, lat, lon, u) for s, n, u, lat, lon, c in rows],
+        "snapshot_id string, row_no long, country_name string, country_code string, latitude double, longitude double, source_url string",
+    )
+    got = {(r.snapshot_id, r.source_url): r.row_no for r in first_event_per_url(complete_events(df)).collect()}
+    want = {}
+    for s, n, u, lat, lon, c in rows:
+        if c is None or lat is None or lon is None or lat == lon:
+            continue
+        if (s, u) not in want or n < want[(s, u)]:
+            want[(s, u)] = n
+    assert got == want
