@@ -4,7 +4,7 @@ d AS (SELECT topic_partition, msg_offset, json_extract_string(CASE WHEN ok THEN
 c AS (SELECT * FROM d WHERE true AND _c0 IS NOT NULL AND _c0 <> '' AND country_name IS NOT NULL AND country_name <> '' AND country_code IS NOT NULL AND country_code <> '' AND latitude IS NOT NULL AND latitude <> '' AND longitude IS NOT NULL AND longitude <> '' AND source_url IS NOT NULL AND source_url <> '' AND title IS NOT NULL AND title <> '' AND description IS NOT NULL AND description <> '' AND text IS NOT NULL AND text <> '' AND publish_date IS NOT NULL AND publish_date <> ''),
 t AS (
   SELECT topic_partition, msg_offset, publish_date, source_url,
-         CASE WHEN regexp_full_match(publish_date, '[0-9]{14}') THEN try_strptime(publish_date, '%Y%m%d%H%M%S') END AS published_at,
+         CASE WHEN regexp_full_match(publish_date, '[0-9]{14}') THEN (try_strptime(publish_date, '%Y%m%d%H%M%S') AT TIME ZONE 'UTC') END AS published_at,
          try_cast(longitude AS DOUBLE) AS longitude, try_cast(latitude AS DOUBLE) AS latitude
   FROM c)
 SELECT *, CASE WHEN published_at IS NULL THEN 'bad_date'

@@ -9,5 +9,5 @@ WITH listed AS (
 ), expected AS (
   SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts FROM valid
 )
-SELECT strftime(ts, '%Y%m%d%H%M%S') AS snapshot_id, ts AS expected_at
+SELECT strftime(ts, '%Y%m%d%H%M%S') AS snapshot_id, ts AT TIME ZONE 'UTC' AS expected_at
 FROM expected WHERE ts NOT IN (SELECT ts FROM valid)
