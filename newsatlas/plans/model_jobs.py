@@ -112,8 +112,6 @@ def train_topic_model(spark: SparkSession, root: str, folder: str = None) -> Dat
     _, report = tr.train_topic_model(
         read_table(spark, root, "news_records"), read_table(spark, root, "war_headlines"), folder
     )
-    report = report.persist()
-    report.count()
     tr.remember_model_folder(spark, root, folder)
     return report
 

@@ -66,24 +66,27 @@ def train_topic_model(news_lines: DataFrame, war_rows: DataFrame, model_folder:
     """Prepare, split, fit, save (overwriting) and evaluate.
 
     Returns ``(model, report)``; the report has one row ``(n_train, n_test,
-    n_classes, accuracy)``.
+    n_classes, accuracy)`` and is computed before the cached split is released.
     """
     split = split_corpus(build_training_corpus(news_lines, war_rows)).persist()
-    model = fit_topic_model(train_rows(split))
-    save_topic_model(model, model_folder)
-    scored = scored_test_rows(model, split).select("split", "category", "predictedString")
-    trained = train_rows(split).select("split", "category", F.lit(None).cast("string").alias("predictedString"))
-    is_train = F.col("split") == "train"
-    report = scored.unionByName(trained).agg(
-        F.count(F.when(is_train, 1)).alias("n_train"),
-        F.count(F.when(~is_train, 1)).alias("n_test"),
-        F.count_distinct(F.when(is_train, F.col("category"))).alias("n_classes"),
-        F.count(F.when(~is_train & (F.col("predictedString") == F.col("category")), 1)).alias("correct"),
-    ).select(
-        "n_train",
-        "n_test",
-        "n_classes",
-        F.when(F.col("n_test") > 0, F.col("correct") / F.col("n_test")).alias("accuracy"),
+    try:
+        model = fit_topic_model(train_rows(split))
+        save_topic_model(model, model_folder)
+        scored = scored_test_rows(model, split).select("split", "category", "predictedString")
+        trained = train_rows(split).select("split", "category", F.lit(None).cast("string").alias("predictedString"))
+        is_train = F.col("split") == "train"
+        summary = scored.unionByName(trained).agg(
+            F.count(F.when(is_train, 1)).alias("n_train"),
+            F.count(F.when(~is_train, 1)).alias("n_test"),
+            F.count_distinct(F.when(is_train, F.col("category"))).alias("n_classes"),
+            F.count(F.when(~is_train & (F.col("predictedString") == F.col("category")), 1)).alias("correct"),
+        ).collect()[0]
+    finally:
+        split.unpersist()
+    accuracy = summary["correct"] / summary["n_test"] if summary["n_test"] else None
+    report = split.sparkSession.createDataFrame(
+        [(summary["n_train"], summary["n_test"], summary["n_classes"], accuracy)],
+        "n_train bigint, n_test bigint, n_classes bigint, accuracy double",
     )
     return model, report
 
