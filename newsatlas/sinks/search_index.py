@@ -91,6 +91,7 @@ class SearchIndex:
         self.folder = folder.rstrip("/")
         self.versions = VersionLog(spark, self.folder)
         self.days = DayVersions(spark, self.folder, _STORED_SCHEMA)
+        self._created = False
 
     # -- layout --------------------------------------------------------------
     def _rejected(self, version: int) -> str:
@@ -99,12 +100,14 @@ class SearchIndex:
     def create_if_missing(self) -> None:
         """Store the nine-field mapping once, as the index's definition."""
         path = f"{self.folder}/mapping"
-        if self._exists(path):
+        if self._created or self._exists(path):
+            self._created = True
             return
         mapping = json.dumps({"properties": INDEX_MAPPING}, sort_keys=True)
         self.spark.createDataFrame([(mapping,)], "mapping string").coalesce(1).write.mode(
             "overwrite"
         ).text(path)
+        self._created = True
 
     def _exists(self, path: str) -> bool:
         try:
