@@ -111,3 +111,33 @@ def country_page_coverage(event_lines: DataFrame, fetched_pages: DataFrame) -> D
         .agg(F.count(F.lit(1)).alias("events"), F.count(F.col("text")).alias("with_page"))
         .withColumn("share", F.col("with_page") / F.col("events"))
     )
+
+
+def host_fetch_latency(event_lines: DataFrame, fetched_pages: DataFrame) -> DataFrame:
+    """Per lower-cased publisher host: fetches, and the median and largest delay in
+    seconds between a URL's first listing in a snapshot and each fetch of it.
+
+    The first snapshot per URL is a ``min`` that combines map-side; the delay
+    quantile is approximate (``percentile_approx``), so a busy host costs one small
+    sketch per task.
+    """
+    from newsatlas.functions.times import parse_stamp
+    from newsatlas.functions.urls import url_host
+
+    first_seen = (
+        parse_events(event_lines)
+        .where(F.col("source_url").isNotNull())
+        .groupBy(F.col("source_url").alias("url"))
+        .agg(F.min("snapshot_id").alias("first_snapshot"))
+        .withColumn("first_at", parse_stamp(F.col("first_snapshot")))
+        .where(F.col("first_at").isNotNull())
+    )
+    delays = fetched_pages.select("url", "fetched_at").join(first_seen, "url").select(
+        F.lower(url_host(F.col("url"))).alias("host"),
+        (F.unix_seconds("fetched_at") - F.unix_seconds("first_at")).alias("delay_seconds"),
+    )
+    return delays.groupBy("host").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.percentile_approx("delay_seconds", 0.5).alias("median_delay_seconds"),
+        F.max("delay_seconds").alias("max_delay_seconds"),
+    )

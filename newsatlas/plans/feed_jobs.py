@@ -195,3 +195,8 @@ def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
 def country_page_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per country code: first complete events, those with a valid page, and the share."""
     return art.country_page_coverage(_lines(spark, root), _pages(spark, root))
+
+
+def host_fetch_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher host: fetches and the median and largest delay after first listing."""
+    return art.host_fetch_latency(_lines(spark, root), _pages(spark, root))

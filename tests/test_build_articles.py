@@ -150,3 +150,31 @@ def test_country_page_coverage_matches_brute_force(spark):
         with_page[row[1]] += attached[(stamp, row_no)][3] is not None
     got = {r.country_code: (r.events, r.with_page) for r in feed_jobs.country_page_coverage(spark, root).collect()}
     assert got == {c: (events[c], with_page[c]) for c in events}
+
+
+def test_host_fetch_latency_matches_brute_force(spark):
+    import datetime as dt
+
+    from newsatlas.plans import feed_jobs
+
+    root = data_dir("sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    lines = con.execute(f"SELECT snapshot, line FROM '{root}/event_lines.parquet'").fetchall()
+    pages = con.execute(f"SELECT url, fetched_at FROM '{root}/fetched_pages.parquet'").fetchall()
+    first = {}
+    for snapshot, line in lines:
+        fields = line.split("\t")
+        url = fields[60] if len(fields) > 60 and fields[60] != "" else None
+        if url is not None:
+            first[url] = min(first.get(url, snapshot[:14]), snapshot[:14])
+    delays = {}
+    for url, fetched_at in pages:
+        if url not in first:
+            continue
+        host = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?([^:/?#]*)", url)
+        key = host.group(1).lower() if host and " " not in url and '"' not in url else None
+        start = dt.datetime.strptime(first[url], "%Y%m%d%H%M%S").replace(tzinfo=dt.timezone.utc)
+        delays.setdefault(key, []).append(int((fetched_at - start).total_seconds()))
+    got = {r.host: (r.fetches, r.max_delay_seconds) for r in feed_jobs.host_fetch_latency(spark, root).collect()}
+    assert got == {h: (len(d), max(d)) for h, d in delays.items()}
