@@ -49,6 +49,25 @@ def map_text(
     return df.mapInArrow(run, schema)
 
 
+def filter_text(df: DataFrame, text: str, start: Callable[[], Callable[[list], np.ndarray]]) -> DataFrame:
+    """Keep the rows for whose texts a function answers true; all columns stay.
+
+    ``start`` runs once per task and returns the function, which gets a list of texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keeps = start()
+        for part in text_chunks(batches, text):
+            yield part.filter(pa.array(keeps(part.column(text).to_pylist()), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` or a loop in it reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents on which no model is trained."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -59,21 +78,25 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(rows)
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder on the cluster's shared storage, removed when the application ends."""
+    path = new_folder(spark, name)
+    atexit.register(_remove, spark, path)
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
-    This cuts the lineage: later steps survive lost executors without running earlier ones
-    again. The folder is removed when the application ends.
+    This cuts the lineage: later steps survive lost executors without running earlier ones again.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, name)
+    path = scratch_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    atexit.register(_remove, spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``stored`` made, if the session's JVM still runs."""
+    """Delete a folder that ``scratch_folder`` named, if the session's JVM still runs."""
     jvm = spark.sparkContext._jvm
     if jvm is None or spark.sparkContext._jsc is None:
         return

@@ -5,8 +5,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsatlas.llm import language_id, packing, token_counts, toxicity
-from newsatlas.llm.common import held_out
+from newsatlas.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    token_counts,
+    toxicity,
+    warc,
+)
+from newsatlas.llm.common import held_out, scratch_folder
 from newsatlas.tables import read_table
 
 #: Longest sequence that the model is trained on, in tokens.
@@ -60,3 +71,49 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record as read back from a content-addressed archive of all pages."""
+    folder = scratch_folder(spark, "archive")
+    warc.write_archive(read_table(spark, root, "pages"), folder, fetched_at="2026-06-01T00:00:00Z")
+    records = warc.read_archive(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+
+    def of_kind(kind):
+        return lambda x: x["kind"] == kind
+
+    def listed(spans):
+        texts = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string")))
+        return F.array_join(texts, ",")
+
+    counts = [F.size(F.filter("base", of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed(F.array_sort(F.concat("base", "inferred"))).alias("spans")
+    )
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the place."""
+    return decontamination.find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return quality_rules.judge_quality(read_table(spark, root, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the blocks of lines that stand elsewhere too."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), shingle=2)

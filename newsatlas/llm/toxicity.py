@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsatlas.functions.shipping import ship_by_value
-from newsatlas.llm.common import CACHE_WORDS, bounded_sample, map_text
+from newsatlas.llm.common import CACHE_WORDS, bounded_sample, filter_text, map_text
 
 ship_by_value(__name__)
 
@@ -30,6 +30,9 @@ DECAY = 0.6
 #: Words are compared in stretches of this many signs; longer ones overlap by half.
 STRETCH = 14
 
+#: The margin of texts without any word to judge.
+LOWEST = -2.0
+
 #: Letters spelled out with single spaces between them.
 SPELLED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
 
@@ -89,7 +92,7 @@ class ToxicityModel:
         parts = {word: stretches(word) for word in words}
         distinct = list(set(itertools.chain.from_iterable(parts.values())))
         known = dict(zip(distinct, self.table_margins(distinct).tolist()))
-        return {word: max(map(known.__getitem__, own), default=-2.0) for word, own in parts.items()}
+        return {word: max(map(known.__getitem__, own), default=LOWEST) for word, own in parts.items()}
 
     def table_margins(self, distinct: list[str]) -> np.ndarray:
         return triple_scores(distinct, self.table) + self.bias if distinct else np.zeros(0, np.float32)
@@ -172,7 +175,7 @@ def train(
         line = (table @ w[:-1]).astype(np.float32)
         margin = triple_scores(words.tolist(), line) + w[-1]
     model = ToxicityModel(line, float(w[-1]), 1.0, 0.0)
-    top = np.full(len(bags), -2.0)
+    top = np.full(len(bags), LOWEST)
     np.maximum.at(top, owner, margin[index])
     model.slope, model.shift = calibrated(top, toxic)
     return model
@@ -193,6 +196,23 @@ def calibrated(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return slope, -slope * cut
 
 
+class Scorer:
+    """Margins and worst words of whole texts; remembers the words that it has judged."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model, self.known = model, {}
+
+    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, list[str | None]]:
+        split = [set(text_words(text or "")) for text in texts]
+        new = set().union(*split) - self.known.keys()
+        if len(self.known) + len(new) > CACHE_WORDS:
+            self.known, new = {}, set().union(*split)
+        self.known.update(self.model.margins(list(new)))
+        top = np.array([max(map(self.known.__getitem__, words), default=LOWEST) for words in split])
+        worst = [min((w for w in words if self.known[w] == most > LOWEST), default=None) for words, most in zip(split, top)]
+        return top, worst
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The key, ``score`` (0 to 1) and ``worst_word`` of every whole text.
 
@@ -201,24 +221,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     """
 
     def start():
-        margins: dict[str, float] = {}
+        scorer = Scorer(model)
 
         def step(part: pa.RecordBatch) -> dict:
-            nonlocal margins
-            split = [set(text_words(value or "")) for value in part.column(1).to_pylist()]
-            new = set().union(*split) - margins.keys()
-            if len(margins) + len(new) > CACHE_WORDS:
-                margins, new = {}, set().union(*split)
-            margins.update(model.margins(list(new)))
-            top = np.array([max(map(margins.__getitem__, words), default=-2.0) for words in split])
-            worst = [min((w for w in words if margins[w] == most), default=None) for words, most in zip(split, top)]
-            return {
-                key: part.column(0),
-                "score": pa.array(model.score(top)),
-                "worst_word": pa.array([word if margin > -2 else None for word, margin in zip(worst, top)], pa.string()),
-            }
+            top, worst = scorer(part.column(1).to_pylist())
+            return {key: part.column(0), "score": pa.array(model.score(top)), "worst_word": pa.array(worst, pa.string())}
 
         return step
 
     kind = docs.schema[key].dataType.simpleString()
     return map_text(docs.select(key, text), text, f"`{key}` {kind}, score double, worst_word string", start)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text: str = "text") -> DataFrame:
+    """The documents that score under ``limit``, with all their columns. Empty texts stay."""
+
+    def start():
+        scorer = Scorer(model)
+        return lambda texts: model.score(scorer(texts)[0]) < limit
+
+    return filter_text(docs, text, start)
