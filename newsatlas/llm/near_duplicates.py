@@ -1,20 +1,20 @@
 """Group near-duplicate documents by their word shingles.
 
 Texts with equal shingle sets form a class, and only one text of each is compared. MinHash
-bands propose pairs of classes. The MinHash samples are also folded into an odd sketch, a
-bitmap that keeps the parity of the number of samples in each place: the bits in which two
-sketches differ tell how many samples differ, most exactly for high similarities, and weed out
-the pairs that only share a band. The rest is confirmed on the full shingle sets.
+bands propose pairs of classes. MinHash samples are also folded into an odd sketch, a bitmap
+that keeps the parity of the number of samples in each place: the bits in which two sketches
+differ tell how many samples differ, most exactly for high similarities, and weed out the
+pairs that only share a band. The rest is confirmed on the full shingle sets.
 
 A crowded band does not compare everyone with everyone. Its members are first compared with
-a few of them; who then belongs to one group needs no further comparison. Only what is still
-apart is compared directly, so that no link is lost.
+the most typical one; who then belongs to one group needs no further comparison. Only what
+is still apart is compared directly, so that no link is lost.
 """
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsatlas.functions.shipping import ship_by_value
@@ -27,14 +27,11 @@ ship_by_value(__name__)
 #: all bands once in 150,000 pairs, and more similar ones far less often.
 BANDS, ROWS = 30, 5
 
-#: Bits of a sketch.
-SKETCH = 256
+#: A sketch samples the least hash in each of ``BINS`` ranges, and has ``BITS`` bits.
+BINS, BITS = 8192, 2048
 
-#: Sketches of texts that are 0.8 alike differ in more bits once in a million pairs.
-MOST_BITS = 78
-
-#: In each band one of this many orders picks the member with which the others are compared.
-ORDERS = 3
+#: Standard deviations by which chance may mislead a sketch before a pair is lost.
+SAFE = 4.5
 
 
 class Words(dict):
@@ -61,28 +58,34 @@ def shingle_set(text: bytes | None, size: int, numbers: Words) -> np.ndarray:
     return np.unique(value)
 
 
-class Sketcher:
-    """MinHash bands and odd sketches of shingle sets."""
+class Bands:
+    """MinHash values of shingle sets, ``ROWS`` of them joined in each band."""
 
     def __init__(self, seed: int = 11):
         rng = np.random.default_rng(seed)
         self.factor = rng.integers(0, 1 << 31, BANDS * ROWS, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
         self.flip = rng.integers(0, 1 << 32, BANDS * ROWS, np.uint32)[:, None]
-        self.sample = np.arange(BANDS * ROWS, dtype=np.uint64)
 
-    def __call__(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, shingles: np.ndarray) -> np.ndarray:
         short = (shingles >> np.uint64(32)).astype(np.uint32)
         least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
         for at in range(0, len(short), 2048):
             np.minimum(least, ((short[at : at + 2048] ^ self.flip) * self.factor).min(axis=1), out=least)
-        mixed = (least.astype(np.uint64) << np.uint64(8) ^ self.sample) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(31)
-        odd = np.bincount((mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(56)).astype(np.int64), minlength=SKETCH) & 1
         band = np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
-            band = (band ^ mixed[row::ROWS]) * np.uint64(0xBF58476D1CE4E5B9)
+            band = (band ^ least[row::ROWS]) * np.uint64(0xBF58476D1CE4E5B9)
             band ^= band >> np.uint64(30)
-        return band.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+        return band.view(np.int64)
+
+
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity bitmap of the least hash in each range; the hashes are sorted."""
+    bins = shingles >> np.uint64(64 - 13)
+    least = shingles[np.r_[True, bins[1:] != bins[:-1]]]
+    mixed = least * np.uint64(0x9E3779B97F4A7C15)
+    places = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 11)
+    odd = np.bincount(places.astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,17 +104,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
 
     def start():
-        numbers, sketcher = Words(), Sketcher()
+        numbers, banded = Words(), Bands()
 
         def step(part: pa.RecordBatch) -> dict:
             names, sizes, bands, odd = [], [], [], []
             for value in part.column(1).to_pylist():
                 shingles = shingle_set(value, shingle, numbers)
-                band, sketch = sketcher(shingles) if len(shingles) else (None, None)
                 names.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 sizes.append(len(shingles))
-                bands.append(band)
-                odd.append(sketch)
+                bands.append(banded(shingles) if len(shingles) else None)
+                odd.append(odd_sketch(shingles) if len(shingles) else None)
             return {
                 "key": part.column(0),
                 "name": pa.array(names, pa.binary()),
@@ -140,13 +142,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
 
 def _groups(classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Components of classes that are linked by confirmed similarity."""
-    members = classes.select("id", F.posexplode("bands").alias("order", "band")).withColumn("order", F.col("order") % ORDERS)
-    shared = members.groupBy("band").agg(F.count("*").alias("members"), F.min_by("id", F.xxhash64("id", "order")).alias("centre"))
-    shared = shared.where("members > 1")
-    members = stored(members.select("id", "band").join(shared, "band"), "shared-bands")
+    members = classes.select("id", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(members.join(shared, "band"), "shared-bands")
+    # The text that shares its bands with most others is the likely original of their group.
+    company = members.groupBy("id").agg(F.sum("members").alias("company"))
+    centres = members.join(company, "id").groupBy("band").agg(F.max_by("id", F.struct("company", "id")).alias("centre"))
 
     sketches = classes.select("id", "n", "odd")
-    stars = members.where("id <> centre").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
+    stars = members.join(centres, "band").where("id <> centre").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
     stars = stars.join(sketches.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("odd").alias("oa")), "a")
     stars = stars.join(sketches.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("odd").alias("ob")), "b")
     links = _confirmed(stored(stars.where(_plausible(percent)).select("a", "b"), "star-pairs"), classes, texts, shingle, percent)
@@ -164,11 +168,26 @@ def _groups(classes: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return components(links.unionByName(more))
 
 
-def _plausible(percent: int):
-    """Whether set sizes and sketches allow the similarity."""
-    sizes = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-    bits = sum((F.bit_count(F.col("oa")[k].bitwiseXOR(F.col("ob")[k])) for k in range(SKETCH // 64)), F.lit(0))
-    return sizes & (bits <= MOST_BITS)
+def _plausible(percent: int) -> Column:
+    """Whether set sizes and sketches allow the similarity.
+
+    From the sizes follows how many samples two sets have and share at this similarity, and so
+    in how many bits their sketches should differ. Chance gets ``SAFE`` deviations.
+    """
+    alike = percent / 100
+    na, nb = F.col("na"), F.col("nb")
+
+    def sampled(size: Column) -> Column:
+        return BINS * (1 - F.exp(-size / BINS))
+
+    union = (na + nb) / (1 + alike)
+    samples = sampled(union)
+    luck = SAFE * F.sqrt(alike * (1 - alike) * samples * F.greatest(1 - samples / union, F.lit(0.0))) + 0.5
+    apart = F.greatest(sampled(na) + sampled(nb) - 2 * (alike * samples - luck), F.lit(0.0))
+    expected = BITS / 2 * (1 - F.exp(-2 * apart / BITS))
+    spread = F.sqrt(BITS / 4 * (1 - F.exp(-4 * apart / BITS) * (1 + 4 * apart / BITS)))
+    bits = sum((F.bit_count(F.col("oa")[k].bitwiseXOR(F.col("ob")[k])) for k in range(BITS // 64)), F.lit(0))
+    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (bits <= expected + SAFE * spread)
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
