@@ -74,8 +74,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows, the same ones for the same data however it is partitioned."""
-    return df.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(rows)
+    """``rows`` distinct keys at most, the same ones for the same data however it is partitioned.
+
+    The result is small enough to be broadcast, so pick keys first and then join their texts.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    return F.broadcast(keys.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(rows))
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

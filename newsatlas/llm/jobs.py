@@ -47,8 +47,7 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The toxicity model trained on the labelled documents that are not held out."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.train(read_table(spark, root, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

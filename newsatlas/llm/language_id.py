@@ -135,7 +135,7 @@ def train(docs: DataFrame, max_documents: int = 4000, text: str = "text", lang:
 
         return step
 
-    sample = bounded_sample(labelled.select(key, text, lang), key, max_documents).select(text, F.col(lang).alias("lang"))
+    sample = labelled.join(bounded_sample(labelled, key, max_documents), key).select(text, F.col(lang).alias("lang"))
     rows = map_text(sample, text, "lang string, buckets array<int>, shares array<float>", start).toPandas()
     if rows.empty:
         raise ValueError("no labelled text to learn languages from")

@@ -121,18 +121,23 @@ def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float) -> np
 
 
 def train(
-    labelled: DataFrame, max_documents: int = 6000, landmarks: int = 160, text: str = "text", label: str = "toxic", key: str = "doc_id"
+    docs: DataFrame, labels: DataFrame, max_documents: int = 6000, landmarks: int = 160, text: str = "text", label: str = "toxic", key: str = "doc_id"
 ) -> ToxicityModel:
-    """Fit the machine on at most ``max_documents`` labelled rows, half of each class if there are enough.
+    """Fit the machine on at most ``max_documents`` labelled documents, half of each class at most.
 
-    Texts of up to 20,000 bytes are taken. Rows without text or label are left out. Raises
-    ValueError if a class is missing.
+    ``labels`` has the documents' keys and the label, 0 or 1. Texts of up to 20,000 bytes are
+    taken; rows without text or label are left out. Raises ValueError if a class is missing.
     """
-    usable = labelled.where((F.octet_length(text) <= 20_000) & F.col(label).isin(0, 1)).select(key, text, label)
-    rows = [bounded_sample(usable.where(F.col(label) == value), key, max_documents // 2).collect() for value in (0, 1)]
+    chosen = [
+        bounded_sample(labels.where(F.col(label) == value), key, max_documents // 2).withColumn("is_toxic", F.lit(value == 1)) for value in (0, 1)
+    ]
+    texts = docs.where(F.octet_length(text) <= 20_000).select(key, text)
+    found = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), key).select(text, "is_toxic").collect()
+    rows = [[row[0] for row in found if row[1] == value] for value in (False, True)]
+    del found
     if not all(rows):
         raise ValueError("toxicity needs clean and toxic examples")
-    bags = [sorted({part for word in text_words(row[text]) for part in stretches(word)}) for own in rows for row in own]
+    bags = [sorted({part for word in text_words(value) for part in stretches(word)}) for own in rows for value in own]
     toxic = np.repeat([False, True], [len(rows[0]), len(rows[1])])
 
     words, index = np.unique(np.array(list(itertools.chain.from_iterable(bags)), str), return_inverse=True)
