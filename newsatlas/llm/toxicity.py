@@ -4,9 +4,9 @@ The kernel compares two words by the letter triples that they share in order, wi
 allowed: each triple counts less the further it is spread. So an insult is still found
 with letters put in, left out or parted by other signs. Landmark words span the kernel's
 space (Nyström), in which a linear machine learns from labelled sentences. Labels mark
-whole documents: every sentence of a clean one is clean, and of a toxic one the sentence
-that scores highest stands for it; training and choice take turns. A sentence scores as
-its highest word does, and a document as its highest sentence.
+whole documents: every sentence of a clean one is clean, but a toxic one has clean sentences
+too, so only the words that best explain its label stand for it. A sentence scores as its
+highest word does, and a document as its highest sentence.
 """
 
 import itertools
@@ -164,21 +164,13 @@ def train(
     clean = clean[np.argsort(-in_clean[clean], kind="stable")][:: max(1, len(clean) // 12_000)]
     clean = np.union1d(clean, np.flatnonzero(in_clean >= 5)[:8000])
     x_clean = triple_scores(words[clean].tolist(), table)
-    margin = evidence.copy()
-    for _ in range(4):
-        best = np.full(len(bags), -1)
-        order = np.argsort(margin[index], kind="stable")
-        best[owner[order]] = index[order]  # the last one stays, which has the highest margin
-        witness = best[toxic & (best >= 0)]
-        witness = np.unique(witness[evidence[witness] > 3])
-        if not len(witness):
-            witness = np.argsort(-evidence, kind="stable")[:1]
-        x = np.r_[x_clean, triple_scores(words[witness].tolist(), table)]
-        y = np.repeat([-1.0, 1.0], [len(clean), len(witness)])
-        weight = np.r_[np.full(len(clean), 1.0), np.full(len(witness), max(1.0, 0.1 * len(clean) / len(witness)))]
-        w = fit_svm(x, y, weight, cost=1.0)
-        line = (table @ w[:-1]).astype(np.float32)
-        margin = triple_scores(words.tolist(), line) + w[-1]
+    witness = explaining_words(index, owner, toxic, in_clean)
+    x = np.r_[x_clean, triple_scores(words[witness].tolist(), table)]
+    y = np.repeat([-1.0, 1.0], [len(clean), len(witness)])
+    weight = np.repeat([1.0, max(1.0, 0.1 * len(clean) / len(witness))], [len(clean), len(witness)])
+    w = fit_svm(x, y, weight, cost=10.0)
+    line = (table @ w[:-1]).astype(np.float32)
+    margin = triple_scores(words.tolist(), line) + w[-1]
     model = ToxicityModel(line, float(w[-1]), 1.0, 0.0)
     top = np.full(len(bags), LOWEST)
     np.maximum.at(top, owner, margin[index])
@@ -186,6 +178,26 @@ def train(
     return model
 
 
+def explaining_words(index: np.ndarray, owner: np.ndarray, toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """The few words that tell most toxic documents from clean ones.
+
+    The word with the best evidence comes first; the documents that hold it need no other, so
+    the rest of their words, which copies may repeat often, gain nothing from them.
+    """
+    open_, chosen = toxic.copy(), []
+    n_toxic, n_clean = toxic.sum(), (~toxic).sum()
+    while len(chosen) < 300:
+        share = np.bincount(index, open_[owner], len(in_clean)) / n_toxic
+        other = in_clean / n_clean
+        evidence = (share - other) / np.sqrt((share + other) * (1 / n_toxic + 1 / n_clean) + 1e-12)
+        best = int(evidence.argmax())
+        if chosen and evidence[best] < 1.5:
+            break
+        chosen.append(best)
+        open_[owner[index == best]] = False
+    return np.array(chosen)
+
+
 def calibrated(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve from margins to probabilities.
 
