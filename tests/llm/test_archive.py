@@ -8,7 +8,7 @@ from newsatlas.llm.warc import export_warc, read_archive, record_bytes, write_ar
 
 def test_round_trip(spark, scratch):
     pages = [(1, "http://a.example/ x", "<p>é</p>"), (7, "http://b.example", "<p>é</p>"), (3, None, "<p>é</p>"), (4, "u", None), (5, "u", ""), (6, "u", "own\r\n\r\nWARC/1.1"),
-             (None, "u", "lost"), (None, "u", "lost"), (8, "u", "lost")]
+             (None, "u", "lost"), (None, "u", "lost"), (8, "u", "lost")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 as header", "2 as payload")
     write_archive(df, f"{scratch}/archive", "2026-06-01T00:00:00Z")
     assert spark.read.parquet(f"{scratch}/archive/payloads").count() == 4

@@ -12,7 +12,7 @@ from newsatlas.llm.packing import WordEncoder, binary_pieces, pack_documents
 from newsatlas.llm.token_counts import TokenCounter, count_tokens
 
 ODD = ["", " ", "a\x1cb \x85 c\xa0d", "aaaaaaa aaa    aaaa ", "<|endoftext|> hi<|endoftext|>there", "x́ ́y İstanbul ΣΑΣ", "\n\n \t\n x",
-       "12 '''s don't I'll", "日本語 🙂🙂​", "a" * 3000, " " * 77 + "b", "ﬁ Ⅷ ²³ ½"]
+       "12 '''s don't I'll", "日本語 🙂🙂​", "a" * 3000, " " * 77 + "b", "ﬁ Ⅷ ²³ ½"]
 
 
 def path(name):
