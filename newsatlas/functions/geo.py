@@ -4,9 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A decimal number with or without exponent; no type letters, hexadecimals or names.
+NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def to_double(col: Column) -> Column:
     """Text read as a double; text that is not a number gives null instead of an error."""
-    return col.try_cast("double")
+    return F.when(col.cast("string").rlike(NUMBER), col.try_cast("double"))
 
 
 def geo_point(longitude: Column, latitude: Column) -> Column:

@@ -81,17 +81,17 @@ WAR_HEADLINE_SCHEMA = T.StructType(
     ]
 )
 
-# Nine-field search document: field name -> index type, as the search index maps it.
+# How the search index maps the nine fields of a document.
 INDEX_MAPPING = {
-    "title": "text",
-    "description": "text",
-    "publish_date": "date:yyyyMMddHHmmss",
-    "predictedString": "text:fielddata",
-    "source_url": "text",
-    "country_name": "text",
-    "country_code": "keyword",
-    "location": "geo_point",
-    "host": "text:fielddata",
+    "title": {"type": "text"},
+    "description": {"type": "text"},
+    "publish_date": {"type": "date", "format": "yyyyMMddHHmmss"},
+    "predictedString": {"type": "text", "fielddata": True},
+    "source_url": {"type": "text"},
+    "country_name": {"type": "text"},
+    "country_code": {"type": "keyword"},
+    "location": {"type": "geo_point"},
+    "host": {"type": "text", "fielddata": True},
 }
 
 # Column order of a classified document.

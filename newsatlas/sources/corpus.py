@@ -4,40 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsatlas.functions.json import parse_objects, single_object
 from newsatlas.schemas import NEWS_RECORD_FIELDS, NEWS_RECORD_SCHEMA, WAR_HEADLINE_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-_NEWS_PARSE_SCHEMA = T.StructType(
-    NEWS_RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())]
-)
 
 
 def parse_news_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(record_no, line)`` JSON Lines with a fixed schema.
 
     Adds ``is_valid``: false for lines that are not one JSON object (truncated lines,
-    arrays, scalars, blanks), which Spark's permissive parser routes to a corrupt-
-    record column. Missing keys and JSON nulls give nulls; strings are kept exactly.
+    arrays, scalars, blanks, an object with text behind it). Missing keys and JSON nulls give nulls; strings are kept exactly.
     """
     # Parsed inside a one-element explode so later filters cannot re-run the parse.
-    parsed_struct = F.from_json(F.col("line"), _NEWS_PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    parsed = lines.select("record_no", F.explode(F.array(parsed_struct)).alias("r"), F.col("line"))
-    valid = F.col(f"r.{_CORRUPT}").isNull() & (F.trim(F.col("line")) != "")
-    return parsed.select(
-        "record_no", *[F.col(f"r.{n}").alias(n) for n in NEWS_RECORD_FIELDS], valid.alias("is_valid")
-    )
+    parsed = lines.select("record_no", "line", F.explode(F.array(parse_objects(F.col("line"), NEWS_RECORD_SCHEMA))).alias("p"))
+    parsed = parsed.withColumn("r", single_object(F.col("p")))
+    fields = [F.col(f"r.{n}").alias(n) for n in NEWS_RECORD_FIELDS]
+    return parsed.select("record_no", *fields, F.col("r").isNotNull().alias("is_valid"), "line")
 
 
 def read_labelled_json(lines: DataFrame) -> DataFrame:
     """Valid multi-topic records: ``(record_no, link, headline, category,
     short_description, authors, date)``; unparseable lines give no row."""
-    return parse_news_lines(lines).where("is_valid").drop("is_valid")
+    return parse_news_lines(lines).where("is_valid").drop("is_valid", "line")
 
 
 def unparseable_news_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``read_labelled_json`` sets aside, for a quarantine table."""
-    valid = parse_news_lines(lines).where("is_valid").select("record_no")
-    return lines.join(valid, "record_no", "left_anti")
+    return parse_news_lines(lines).where("not is_valid").select("record_no", "line")
 
 
 def read_labelled_json_files(spark: SparkSession, path: str) -> DataFrame:
@@ -64,6 +58,7 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\0")  # so that a quoted empty field stays an empty text
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .csv(path)

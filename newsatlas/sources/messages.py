@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsatlas.functions.json import parse_objects, single_object
 from newsatlas.schemas import ARTICLE_FIELDS, MESSAGE_SCHEMA
 
 ARTICLES_TOPIC = "articles"
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 MESSAGE_TABLE_SCHEMA = T.StructType(
     [
@@ -63,9 +62,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     # The parse sits in a one-element explode: filters on the decoded fields cannot be
     # pushed beneath a generator, so each value is parsed once, not once per field test.
-    parsed_struct = F.from_json(F.col("value"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
     keep = [c for c in messages.columns]
-    parsed = messages.select(*keep, F.explode(F.array(parsed_struct)).alias("__m"))
-    is_json = F.col(f"__m.{_CORRUPT}").isNull() & (F.trim(F.col("value")) != "")
-    fields = [F.when(is_json, F.col(f"__m.{n}")).alias(n) for n in ARTICLE_FIELDS]
-    return parsed.select(*keep, *fields, is_json.alias("is_json"))
+    parsed = messages.select(*keep, F.explode(F.array(parse_objects(F.col("value"), MESSAGE_SCHEMA))).alias("__p"))
+    parsed = parsed.withColumn("__m", single_object(F.col("__p")))
+    fields = [F.col(f"__m.{n}").alias(n) for n in ARTICLE_FIELDS]
+    return parsed.select(*keep, *fields, F.col("__m").isNotNull().alias("is_json"))
