@@ -66,6 +66,17 @@ def category_distribution(docs: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("articles") / total)
 
 
+def category_share_by_region(docs: DataFrame, country_regions: DataFrame) -> DataFrame:
+    """Documents per world region and predicted category, with the category's share of the region.
+
+    Documents of countries without a region form a group of their own, with region null.
+    """
+    regions = country_regions.select("country_code", "region")
+    counts = docs.join(regions, "country_code", "left").groupBy("region", F.col("predictedString").alias("category"))
+    counts = counts.agg(F.count(F.lit(1)).alias("articles"))
+    return counts.withColumn("share", F.col("articles") / F.sum("articles").over(Window.partitionBy("region")))
+
+
 def top_hosts(docs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` lower-cased hosts with most documents (ties by host), ranked from 1."""
     counts = (

@@ -65,3 +65,8 @@ def host_category_mix(spark: SparkSession, root: str, min_articles: int = 20) ->
 def category_trend_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Documents per UTC day and predicted category, with the change from the day before."""
     return an.category_trend_by_day(documents(spark, root))
+
+
+def category_share_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and their share per world region and predicted category."""
+    return an.category_share_by_region(documents(spark, root), read_table(spark, root, "country_regions"))

@@ -200,3 +200,9 @@ def country_page_coverage(spark: SparkSession, root: str) -> DataFrame:
 def host_fetch_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per publisher host: fetches and the median and largest delay after first listing."""
     return art.host_fetch_latency(_lines(spark, root), _pages(spark, root))
+
+
+def country_links(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of countries that the same articles report on, with count and share."""
+    events = feed.parse_events(_lines(spark, root))
+    return ev.country_links(ev.require_event_fields(ev.drop_equal_coordinates(events)))
