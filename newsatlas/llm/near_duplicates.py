@@ -27,8 +27,10 @@ ship_by_value(__name__)
 #: all bands once in 150,000 pairs, and more similar ones far less often.
 BANDS, ROWS = 30, 5
 
-#: A sketch samples the least hash in each of ``BINS`` ranges, and has ``BITS`` bits.
-BINS, BITS = 8192, 2048
+#: A sketch samples the least hash in each of many ranges, and has ``BITS`` bits. Every text has
+#: one sketch for each number of ranges (as a power of two): few samples don't fill the bitmap
+#: of a long text, and many take nearly every shingle of a short one.
+RANGES, BITS = (13, 20), 2048
 
 #: Standard deviations by which chance may mislead a sketch before a pair is lost.
 SAFE = 4.5
@@ -78,9 +80,14 @@ class Bands:
         return band.view(np.int64)
 
 
-def odd_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity bitmap of the least hash in each range; the hashes are sorted."""
-    bins = shingles >> np.uint64(64 - 13)
+def odd_sketches(shingles: np.ndarray) -> np.ndarray:
+    """The text's sketches for all ``RANGES``, one after the other."""
+    return np.concatenate([odd_sketch(shingles, power) for power in RANGES])
+
+
+def odd_sketch(shingles: np.ndarray, power: int) -> np.ndarray:
+    """Parity bitmap of the least hash in each of ``2 ** power`` ranges; the hashes are sorted."""
+    bins = shingles >> np.uint64(64 - power)
     least = shingles[np.r_[True, bins[1:] != bins[:-1]]]
     mixed = least * np.uint64(0x9E3779B97F4A7C15)
     places = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 11)
@@ -113,7 +120,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
                 names.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 sizes.append(len(shingles))
                 bands.append(banded(shingles) if len(shingles) else None)
-                odd.append(odd_sketch(shingles) if len(shingles) else None)
+                odd.append(odd_sketches(shingles) if len(shingles) else None)
             return {
                 "key": part.column(0),
                 "name": pa.array(names, pa.binary()),
@@ -169,16 +176,32 @@ def _groups(classes: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
 
 
 def _plausible(percent: int) -> Column:
-    """Whether set sizes and sketches allow the similarity.
+    """Whether set sizes and both sketches allow the similarity.
+
+    The first sketch is compared word by word in generated code. The second one is compared in a
+    loop, which is slower but only sees the few pairs that the first lets pass; written out too,
+    it would make the code too long for the JVM to compile.
+    """
+    sizes = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+    words = BITS // 64
+    first = sum((F.bit_count(F.col("oa")[k].bitwiseXOR(F.col("ob")[k])) for k in range(words)), F.lit(0))
+    rest = F.zip_with(F.slice("oa", words + 1, words), F.slice("ob", words + 1, words), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    second = F.aggregate(rest, F.lit(0), lambda total, bits: total + bits)
+    return sizes & _sketch_allows(percent, RANGES[0], first) & _sketch_allows(percent, RANGES[1], second)
+
+
+def _sketch_allows(percent: int, power: int, bits: Column) -> Column:
+    """Whether two sketches of ``2 ** power`` ranges that differ in ``bits`` allow the similarity.
 
     From the sizes follows how many samples two sets have and share at this similarity, and so
-    in how many bits their sketches should differ. Chance gets ``SAFE`` deviations.
+    in how many bits their sketches should differ. Chance gets ``SAFE`` deviations, but no more
+    bits can differ than samples do.
     """
-    alike = percent / 100
+    alike, ranges = percent / 100, 2**power
     na, nb = F.col("na"), F.col("nb")
 
     def sampled(size: Column) -> Column:
-        return BINS * (1 - F.exp(-size / BINS))
+        return ranges * (1 - F.exp(-size / ranges))
 
     union = (na + nb) / (1 + alike)
     samples = sampled(union)
@@ -186,8 +209,7 @@ def _plausible(percent: int) -> Column:
     apart = F.greatest(sampled(na) + sampled(nb) - 2 * (alike * samples - luck), F.lit(0.0))
     expected = BITS / 2 * (1 - F.exp(-2 * apart / BITS))
     spread = F.sqrt(BITS / 4 * (1 - F.exp(-4 * apart / BITS) * (1 + 4 * apart / BITS)))
-    bits = sum((F.bit_count(F.col("oa")[k].bitwiseXOR(F.col("ob")[k])) for k in range(BITS // 64)), F.lit(0))
-    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (bits <= expected + SAFE * spread)
+    return bits <= F.least(expected + SAFE * spread, apart)
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from newsatlas.llm.components import components
-from newsatlas.llm.near_duplicates import near_duplicates
+from newsatlas.llm.near_duplicates import _plausible, near_duplicates, odd_sketches
 
 
 def expected(texts, size, percent=80):
@@ -65,3 +67,18 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(100)] + [(300, 200)], "a long, b long")
     found = {r.id: r.component for r in components(links).collect()}
     assert found == {**dict.fromkeys(range(101), 0), 200: 200, 300: 200}
+
+
+def test_sketches_keep_every_pair_at_the_limit(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for size in (3, 30, 300, 3000, 20000):
+        for _ in range(100 if size < 5000 else 20):
+            union = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
+            rng.shuffle(union)
+            common = -(-len(union) * 8 // 10)
+            cut = rng.integers(common, len(union) + 1)
+            left, right = np.sort(union[:cut]), np.sort(np.r_[union[:common], union[cut:]])
+            rows.append((len(left), len(right), odd_sketches(left).tolist(), odd_sketches(right).tolist()))
+    pairs = spark.createDataFrame(rows, "na long, nb long, oa array<long>, ob array<long>")
+    assert pairs.where(~_plausible(80)).count() == 0
