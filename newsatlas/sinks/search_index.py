@@ -1,20 +1,14 @@
-"""The article search index as a table with upserts by article identity.
+"""The article search index as a Parquet table with upserts by article identity.
 
-The index holds one document per ``(publish_date, source_url)``. Without a table
-format that offers ``MERGE`` on the classpath, it is kept as immutable Parquet
-versions partitioned by publish day:
+The index holds one document per ``(publish_date, source_url)``, the copy received last.
+Documents are only ever appended, by publish day, and readers keep the last copy of each. So
+it does not matter how often a document is written: a stream may replay a batch or start anew
+on an existing index, and no write can lose what others have written. ``compacted`` copies
+the index without outdated documents once they are many.
 
-- ``data/v=<n>/day=<yyyyMMdd>/``: the documents of one day as of version ``n``;
-- ``manifests/v=<n>/``: for every day, the version holding its current documents;
-- ``commits/v=<n>/`` and ``latest/``: the marker that makes version ``n`` visible and a
-  pointer to the newest one (``sinks/versions.py``);
-- ``rejected/v=<n>/``: documents the mapping rejected in that upsert, with a reason.
-
-An upsert reads only the days its documents fall on (new articles land on recent
-days), merges them by key (the copy received last wins), writes those days as a new
-version and points the manifest at them; untouched days are never rewritten. Writing
-the same version again from the same input gives the same content, so a stream that
-replays a micro-batch after a restart never duplicates documents.
+- ``documents/day=<yyyyMMdd>/``: accepted documents;
+- ``rejected/``: documents that the mapping rejected, with a reason;
+- ``mapping/``: the index's definition.
 
 With the Elasticsearch connector available, ``append_to_elasticsearch`` writes the
 same documents to a live index keyed by the same identity.
@@ -29,7 +23,6 @@ from pyspark.sql import types as T
 from newsatlas.functions.times import parse_stamp
 from newsatlas.operators.messages import conform_reason
 from newsatlas.schemas import DOCUMENT_COLUMNS, INDEX_MAPPING
-from newsatlas.sinks.versions import DayVersions, VersionLog
 
 KEY = ["publish_date", "source_url"]
 ORDER = ["received_at", "topic_partition", "msg_offset"]
@@ -83,83 +76,59 @@ def latest_by_key(docs: DataFrame) -> DataFrame:
     return latest.select(*KEY, *[F.col(f"d.{c}").alias(c) for c in rest + ORDER])
 
 
+_REJECTED_SCHEMA = T.StructType([*_STORED_SCHEMA.fields, T.StructField("reject_reason", T.StringType())])
+
+
 class SearchIndex:
-    """A folder-backed search index with day-partitioned, versioned upserts."""
+    """A search index in a folder, to which documents are appended by publish day."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.versions = VersionLog(spark, self.folder)
-        self.days = DayVersions(spark, self.folder, _STORED_SCHEMA)
-        self._created = False
-
-    # -- layout --------------------------------------------------------------
-    def _rejected(self, version: int) -> str:
-        return f"{self.folder}/rejected/v={version}"
 
     def create_if_missing(self) -> None:
-        """Store the nine-field mapping once, as the index's definition."""
-        path = f"{self.folder}/mapping"
-        if self._created or self._exists(path):
-            self._created = True
-            return
+        """Store the mapping and empty tables where the folder has none yet."""
         mapping = json.dumps({"properties": INDEX_MAPPING}, sort_keys=True)
-        self.spark.createDataFrame([(mapping,)], "mapping string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(path)
-        self._created = True
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.format("text").load(path).limit(1).collect()
-            return True
-        except Exception:
-            return False
+        self.spark.createDataFrame([(mapping,)], "mapping string").coalesce(1).write.mode("ignore").text(f"{self.folder}/mapping")
+        empty = self.spark.createDataFrame([], _REJECTED_SCHEMA)
+        empty.write.mode("ignore").parquet(f"{self.folder}/rejected")
+        documents = empty.drop("reject_reason").withColumn("day", F.lit(""))
+        documents.write.mode("ignore").partitionBy("day").parquet(f"{self.folder}/documents")
 
-    def current_version(self, below: int = None):
-        return self.versions.latest(below)
+    def upsert(self, classified: DataFrame) -> None:
+        """Add classified documents (with arrival columns) to an existing index.
 
-    # -- writing -------------------------------------------------------------
-    def upsert(self, classified: DataFrame, version: int = None) -> int:
-        """Merge classified documents (with arrival columns) into a new version.
-
-        ``version`` defaults to one past the newest committed version; a stream passes
-        its micro-batch id so that replaying a batch rewrites the same version.
+        Those that the mapping rejects are set aside.
         """
-        self.create_if_missing()
-        if version is None:
-            current = self.current_version()
-            version = 0 if current is None else current + 1
-        manifest = self.days.manifest(self.current_version(below=version))
-        checked = conform(classified).persist()
+        checked = conform(classified).select(*_REJECTED_SCHEMA.fieldNames()).persist()
         try:
-            checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-                self._rejected(version)
-            )
-            accepted = checked.where(F.col("reject_reason").isNull()).select(*_STORED_SCHEMA.fieldNames())
-            # Distinct publish days of one batch: bounded by the calendar, not the data.
-            days = sorted(r["day"] for r in accepted.select(_day_of("publish_date").alias("day")).distinct().collect())
-            merged = latest_by_key(self.days.read(manifest, days).unionByName(accepted))
-            self.days.write(merged.withColumn("day", _day_of("publish_date")), "day", version, manifest, days)
+            checked.where("reject_reason is not null").write.mode("append").parquet(f"{self.folder}/rejected")
+            accepted = checked.where("reject_reason is null").drop("reject_reason")
+            accepted = accepted.withColumn("day", F.substring("publish_date", 1, 8)).hint("rebalance", "day")
+            accepted.write.mode("append").partitionBy("day").parquet(f"{self.folder}/documents")
         finally:
             checked.unpersist()
-        self.versions.commit(version)
-        return version
 
-    # -- reading -------------------------------------------------------------
+    def _documents(self) -> DataFrame:
+        stored = self.spark.read.schema(_STORED_SCHEMA).parquet(f"{self.folder}/documents")
+        return latest_by_key(stored)
+
     def read(self) -> DataFrame:
         """The current index content, one row per key."""
-        return self.days.read(self.days.manifest(self.current_version())).select(*INDEX_COLUMNS)
+        return self._documents().select(*INDEX_COLUMNS)
 
     def read_rejected(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.folder}/rejected")
-        except Exception:
-            return self.spark.createDataFrame([], "reject_reason string")
-
-
-def _day_of(column: str):
-    return F.substring(F.col(column), 1, 8)
+        """Each rejected message once, with its reason."""
+        rejected = self.spark.read.schema(_REJECTED_SCHEMA).parquet(f"{self.folder}/rejected")
+        return rejected.dropDuplicates(["topic_partition", "msg_offset"])
+
+    def compacted(self, folder: str) -> "SearchIndex":
+        """A copy of the index in a new folder that holds each document and reject once."""
+        copy = SearchIndex(self.spark, folder)
+        copy.create_if_missing()
+        copy.upsert(self._documents())
+        self.read_rejected().write.mode("append").parquet(f"{copy.folder}/rejected")
+        return copy
 
 
 def append_to_elasticsearch(

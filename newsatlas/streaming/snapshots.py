@@ -1,45 +1,41 @@
 """Discovering newly published export snapshots from polls of the update notice."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsatlas.sinks.versions import VersionLog
 from newsatlas.sources.feed import first_sighting
 
 
+EMITTED_SCHEMA = "export_url string, snapshot_id string, poll_id bigint, polled_at timestamp, run string"
+
+
 class NewSnapshotTracker:
     """Remembers which export URLs were already emitted, across runs.
 
-    Each ``poll`` finds every export URL at the poll that first showed it and keeps
-    those that no committed earlier run emitted (an anti-join on the URL). The run's
-    output is written as ``batches/run=<n>`` and then committed, so a run that fails
-    part-way is simply written again by the next poll: nothing is lost and nothing is
-    emitted twice. The emitted URLs grow by one row per snapshot (96 a day), so they
-    stay small next to the polls.
+    Each ``poll`` finds every export URL at the poll that first showed it and keeps those
+    that no earlier run emitted. A run's rows are one file, which appears whole or not at all,
+    so a run that fails is simply made up for by the next one. The emitted URLs grow by one
+    row per snapshot (96 a day), so they stay small next to the polls.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.log = VersionLog(spark, self.folder)
+        self.path = f"{folder.rstrip('/')}/emitted"
 
-    def _seen(self, last_run) -> DataFrame:
-        if last_run is None:
-            return None
-        emitted = self.spark.read.parquet(f"{self.folder}/batches")
-        return emitted.where(F.col("run") <= last_run).select("export_url")
+    def emitted(self) -> DataFrame:
+        """Every snapshot emitted so far, with the run that did it."""
+        self.spark.createDataFrame([], EMITTED_SCHEMA).write.mode("ignore").parquet(self.path)
+        return self.spark.read.schema(EMITTED_SCHEMA).parquet(self.path)
 
     def poll(self, update_polls: DataFrame) -> DataFrame:
         """New snapshots ``(export_url, snapshot_id, poll_id, polled_at)``; records them."""
-        last = self.log.latest()
-        sightings = first_sighting(update_polls)
-        seen = self._seen(last)
-        fresh = sightings if seen is None else sightings.join(seen, "export_url", "left_anti")
-        run = 0 if last is None else last + 1
-        path = f"{self.folder}/batches/run={run}"
-        fresh.write.mode("overwrite").parquet(path)
-        self.log.commit(run)
-        return self.spark.read.parquet(path)
+        run = uuid.uuid4().hex
+        fresh = first_sighting(update_polls).join(self.emitted(), "export_url", "left_anti")
+        fresh = fresh.select("export_url", "snapshot_id", "poll_id", "polled_at", F.lit(run).alias("run"))
+        fresh.repartition(1).write.mode("append").parquet(self.path)
+        return self.emitted().where(F.col("run") == run).drop("run")
 
 
 POLL_SCHEMA = "poll_id bigint, polled_at timestamp, body string"
@@ -69,9 +65,5 @@ def start_snapshot_watch(
 
 
 def emitted_snapshots(tracker: NewSnapshotTracker) -> DataFrame:
-    """Every snapshot the tracker emitted across committed runs."""
-    last = tracker.log.latest()
-    if last is None:
-        return tracker.spark.createDataFrame([], "export_url string, snapshot_id string, poll_id bigint, polled_at timestamp")
-    emitted = tracker.spark.read.parquet(f"{tracker.folder}/batches")
-    return emitted.where(F.col("run") <= last).drop("run")
+    """Every snapshot the tracker emitted in all its runs."""
+    return tracker.emitted().drop("run")

@@ -1,99 +1,64 @@
 """Live hourly article counts per category, kept current as messages stream in.
 
-The stream keeps, per article identity ``(publish_date, source_url)``, the copy
-received last (ties: greater partition, then offset) in a stateful aggregate without
-a watermark: a message arriving days late still updates its hour, and no bucket is
-ever closed. In update mode each micro-batch emits only the articles whose winning
-copy may have changed. Those are merged into a day-partitioned article table, and
-the hourly counts of just the touched publish days are recounted from it, so the
-maintained table always equals the batch timeline, even when copies of one article
-carry different text.
+Each micro-batch appends its articles to a table stored by publish hour, and then recounts
+just the hours it touched. An article counts once per ``(publish_date, source_url)``, with the
+category of the copy received last (ties: greater partition, then offset). So a message that
+is days late updates its hour, a replayed batch changes nothing, and the counts always equal
+those of a batch job over all messages.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from newsatlas.functions.times import bucket_start, parse_stamp
 from newsatlas.plans.scoring import ARRIVAL_ORDER, classify_articles
-from newsatlas.sinks.versions import DayVersions, VersionLog
 
 KEY = ["publish_date", "source_url"]
+HOUR = 3600
 
-_ARTICLES = T.StructType(
-    [
-        T.StructField("publish_date", T.StringType()),
-        T.StructField("source_url", T.StringType()),
-        T.StructField("bucket_start", T.TimestampType()),
-        T.StructField("category", T.StringType()),
-    ]
-)
-_COUNTS = T.StructType(
-    [
-        T.StructField("bucket_start", T.TimestampType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("articles", T.LongType()),
-    ]
+ARTICLES_SCHEMA = (
+    "publish_date string, source_url string, received_at timestamp, topic_partition int, msg_offset bigint, "
+    "category string, bucket_start timestamp, hour bigint"
 )
+COUNTS_SCHEMA = "bucket_start timestamp, category string, articles bigint, hour bigint"
 
 
-def latest_copies(messages: DataFrame, model: PipelineModel, interval_seconds: int = 3600) -> DataFrame:
-    """Streaming ``(publish_date, source_url, bucket_start, category)`` of each article's
-    winning copy, as a stateful aggregate over the classified stream."""
+def timed_articles(messages: DataFrame, model: PipelineModel) -> DataFrame:
+    """Classified articles with their publish hour; those without a valid date are left out."""
     docs = classify_articles(messages, model, keep_provenance=True)
-    timed = docs.withColumn("published_at", parse_stamp(F.col("publish_date"))).where(
-        F.col("published_at").isNotNull()
-    )
-    winner = timed.groupBy(*KEY).agg(
-        F.max(F.struct(*ARRIVAL_ORDER, "predictedString", "published_at")).alias("w")
-    )
-    return winner.select(
-        *KEY,
-        bucket_start(F.col("w.published_at"), interval_seconds).alias("bucket_start"),
-        F.col("w.predictedString").alias("category"),
-    )
+    start = bucket_start(parse_stamp(F.col("publish_date")), HOUR)
+    timed = docs.select(*KEY, *ARRIVAL_ORDER, F.col("predictedString").alias("category"), start.alias("bucket_start"))
+    return timed.where(F.col("bucket_start").isNotNull()).withColumn("hour", F.expr(f"unix_seconds(bucket_start) div {HOUR}"))
 
 
 class TimelineTable:
-    """Hourly counts per category, with the per-article table they are counted from."""
+    """Hourly counts per category, with the articles they are counted from."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.log = VersionLog(spark, self.folder)
-        self.articles = DayVersions(spark, f"{self.folder}/articles", _ARTICLES)
-        self.counts = DayVersions(spark, f"{self.folder}/counts", _COUNTS)
-
-    def apply(self, changed: DataFrame, version: int) -> None:
-        """Merge changed winners and recount their days; replaying a version is idempotent."""
-        base = self.log.latest(below=version)
-        article_days = self.articles.manifest(base)
-        count_days = self.counts.manifest(base)
-        day = F.substring("publish_date", 1, 8)
-        # Distinct publish days of one micro-batch: bounded by the calendar.
-        days = sorted(r["day"] for r in changed.select(day.alias("day")).distinct().collect())
-        if days:
-            stored = self.articles.read(article_days, days)
-            merged = stored.join(changed.select(*KEY), KEY, "left_anti").unionByName(
-                changed.select(*_ARTICLES.fieldNames())
-            )
-            article_days = self.articles.write(merged.withColumn("day", day), "day", version, article_days, days)
-            recount = (
-                self.articles.read_written(version, days)
-                .groupBy(day.alias("day"), "bucket_start", "category")
-                .agg(F.count(F.lit(1)).alias("articles"))
-            )
-            count_days = self.counts.write(recount, "day", version, count_days, days)
-        else:
-            self.articles.write(None, "day", version, article_days, [])
-            self.counts.write(None, "day", version, count_days, [])
-        self.log.commit(version)
+        self.articles = f"{folder.rstrip('/')}/articles"
+        self.counts = f"{folder.rstrip('/')}/counts"
+
+    def create_if_missing(self) -> None:
+        for path, schema in ((self.articles, ARTICLES_SCHEMA), (self.counts, COUNTS_SCHEMA)):
+            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("hour").parquet(path)
+
+    def apply(self, articles: DataFrame) -> None:
+        """Add articles, as ``timed_articles`` gives them, and recount their hours."""
+        articles.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(self.articles)
+        # The hours of one micro-batch: bounded by the calendar, not by the data.
+        hours = [row["hour"] for row in articles.select("hour").distinct().collect()]
+        touched = self.spark.read.schema(ARTICLES_SCHEMA).parquet(self.articles).where(F.col("hour").isin(hours))
+        latest = touched.groupBy("hour", "bucket_start", *KEY).agg(F.max(F.struct(*ARRIVAL_ORDER, "category")).alias("last"))
+        counts = latest.groupBy("bucket_start", F.col("last.category").alias("category"), "hour").agg(F.count("*").alias("articles"))
+        writer = counts.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("hour").parquet(self.counts)
 
     def read(self) -> DataFrame:
         """The maintained counts: ``(bucket_start, category, articles)``."""
-        return self.counts.read(self.counts.manifest(self.log.latest()))
+        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts).drop("hour")
 
 
 def start_live_timeline(
@@ -101,22 +66,17 @@ def start_live_timeline(
 ) -> StreamingQuery:
     """Maintain the timeline table at ``folder`` from a message stream."""
     table = TimelineTable(messages.sparkSession, folder)
+    table.create_if_missing()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read three times (days, keys, rows); keep it instead of
-        # recomputing the scoring and the stateful aggregate for each read.
+        # The batch is read twice (rows and hours); keep it instead of scoring it again.
         batch.persist()
         try:
-            table.apply(batch, batch_id)
+            table.apply(batch)
         finally:
             batch.unpersist()
 
-    writer = (
-        latest_copies(messages, model)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
+    writer = timed_articles(messages, model).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -13,15 +13,13 @@ def start_stream_upsert(
 ) -> StreamingQuery:
     """Classify each micro-batch, set rejects aside and upsert by article identity.
 
-    The index version written by a batch is the batch id, so a batch replayed after a
-    restart rewrites its own version from the same base: no duplicates, however many
-    restarts occur.
+    A batch that is replayed after a restart, or from a new checkpoint, changes nothing.
     """
     index.create_if_missing()
     docs = classify_articles(messages, model, keep_provenance=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        index.upsert(batch, version=batch_id)
+        index.upsert(batch)
 
     writer = docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:

@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from newsatlas.operators.analytics import article_timeline
@@ -104,12 +106,13 @@ def test_index_upserts_are_idempotent_and_keep_rejects(spark, scratch):
         MESSAGE_TABLE_SCHEMA,
     )
     index = SearchIndex(spark, scratch)
+    index.create_if_missing()
     docs = classify_articles(messages, model, keep_provenance=True)
     index.upsert(docs)
     index.upsert(docs)
     rows = index.read().collect()
     assert [(r.source_url, r.title) for r in rows] == [("https://a.example/0", "new")]
-    assert sorted(r.reject_reason for r in index.read_rejected().select("reject_reason").distinct().collect()) == [
+    assert sorted(r.reject_reason for r in index.read_rejected().collect()) == [
         "bad_date", "bad_location"
     ]
 
@@ -130,6 +133,7 @@ def test_streams_equal_batch_on_real_tables(spark, scratch):
     index = SearchIndex(spark, f"{scratch}/index")
     run_to_end(start_stream_upsert(read_message_table_stream(spark, src), model, index, f"{scratch}/c2", AVAILABLE_NOW))
     batch_index = SearchIndex(spark, f"{scratch}/batch-index")
+    batch_index.create_if_missing()
     batch_index.upsert(classify_articles(messages, model, keep_provenance=True))
     assert sorted(map(tuple, index.read().collect())) == sorted(map(tuple, batch_index.read().collect()))
 
@@ -150,25 +154,26 @@ def test_ingest_stream_equals_batch_build(spark, scratch):
     assert got == want
 
 
-def test_index_upsert_rewrites_only_touched_days(spark, scratch):
+def test_index_survives_replays_new_checkpoints_and_read_errors(spark, scratch):
     import datetime as dt
 
+    # Made-up messages for the test.
     model = _small_model(spark)
     t = dt.datetime(2026, 6, 1)
-    index = SearchIndex(spark, scratch)
-    first = spark.createDataFrame(
-        [(0, 0, t, _message(0, pd="20260601001500")), (0, 1, t, _message(1, pd="20260602001500"))],
-        MESSAGE_TABLE_SCHEMA,
-    )
-    second = spark.createDataFrame(
-        [(0, 2, t + dt.timedelta(days=1), _message(1, title="late copy", pd="20260602001500"))],
-        MESSAGE_TABLE_SCHEMA,
-    )
-    index.upsert(classify_articles(first, model, keep_provenance=True))
-    index.upsert(classify_articles(second, model, keep_provenance=True))
-    assert index.days.manifest(index.current_version()) == {"20260601": 0, "20260602": 1}
-    titles = sorted((r.publish_date, r.title) for r in index.read().collect())
-    assert titles == [("20260601001500", "T"), ("20260602001500", "late copy")]
+    src, index = f"{scratch}/src", SearchIndex(spark, f"{scratch}/index")
+    _write_messages(spark, src, [(0, 0, t, _message(0)), (0, 1, t, _message(1, pd="20260602001500")), (0, 2, t, _message(3, lon="200"))])
+    run_to_end(start_stream_upsert(read_message_table_stream(spark, src), model, index, f"{scratch}/c1", AVAILABLE_NOW))
+    _write_messages(spark, src, [(0, 3, t + dt.timedelta(days=1), _message(1, title="late copy", pd="20260602001500"))])
+    for checkpoint in ("c1", "c2"):
+        run_to_end(start_stream_upsert(read_message_table_stream(spark, src), model, index, f"{scratch}/{checkpoint}", AVAILABLE_NOW))
+        assert sorted((r.publish_date, r.title) for r in index.read().collect()) == [
+            ("20260601001500", "T"), ("20260602001500", "late copy")
+        ]
+    small = index.compacted(f"{scratch}/small")
+    assert sorted(map(tuple, small.read().collect())) == sorted(map(tuple, index.read().collect()))
+    assert [r.msg_offset for r in index.read_rejected().collect()] == [r.msg_offset for r in small.read_rejected().collect()] == [2]
+    with pytest.raises(AnalysisException):
+        SearchIndex(spark, f"{scratch}/missing").read()
 
 
 def test_live_timeline_survives_a_restart(spark, scratch):
