@@ -7,6 +7,7 @@ a near tie flags the text as ambiguous.
 """
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,28 +137,55 @@ def train(docs: DataFrame, max_documents: int = 4000, text: str = "text", lang:
         return step
 
     sample = labelled.join(bounded_sample(labelled, key, max_documents), key).select(text, F.col(lang).alias("lang"))
-    rows = map_text(sample, text, "lang string, buckets array<int>, shares array<float>", start).toPandas()
-    if rows.empty:
+    rows = map_text(sample, text, "lang string, buckets array<int>, shares array<float>", start).toArrow().combine_chunks()
+    if not len(rows):
         raise ValueError("no labelled text to learn languages from")
-    languages = sorted(rows["lang"].unique())
+    named = np.array(rows.column("lang").to_pylist())
+    languages = sorted(set(named.tolist()))
     code = codewords(len(languages))
-    target = code[np.searchsorted(languages, rows["lang"])]
+    target = code[np.searchsorted(languages, named)]
     square, product = np.zeros((BUCKETS + 1, BUCKETS + 1), np.float32), np.zeros((BUCKETS + 1, code.shape[1]), np.float32)
+    for at, x in _dense(rows):
+        for low in range(0, BUCKETS + 1, 1024):
+            square[low : low + 1024] += x[:, low : low + 1024].T @ x
+        product += x.T @ target[at : at + len(x)]
+    square[np.diag_indices(BUCKETS + 1)] += 1e-3 * len(rows) / BUCKETS
+    solved = _solve(square, product)
+    right = sum((np.sign(x @ solved) == target[at : at + len(x)]).sum(axis=0) for at, x in _dense(rows))
+    return LanguageModel(languages, code, solved[:-1], 0.1 * solved[-1], np.maximum(2 * right / len(rows) - 1, 0.01))
+
+
+def _dense(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """The examples as matrices of up to 1,000 rows, each with the number of its first row.
+
+    The last column is constant and stands for the bias.
+    """
     for at in range(0, len(rows), 1000):
-        part = rows.iloc[at : at + 1000]
+        part = rows.slice(at, 1000).combine_chunks()
+        buckets, shares = (part.column(name).chunk(0) for name in ("buckets", "shares"))
         x = np.zeros((len(part), BUCKETS + 1), np.float32)
         x[:, -1] = 0.1
-        for row, own, share in zip(x, part["buckets"], part["shares"]):
-            row[own] = share
-        square += x.T @ x
-        product += x.T @ target[at : at + 1000]
-    square[np.diag_indices(BUCKETS + 1)] += 1e-3 * len(rows) / BUCKETS
-    solved = np.linalg.solve(square, product)
-    weights, bias = solved[:-1], 0.1 * solved[-1]
-    right = np.zeros(code.shape[1])
-    for at, (own, share) in enumerate(zip(rows["buckets"], rows["shares"])):
-        right += np.sign(share @ weights[own] + bias) == target[at]
-    return LanguageModel(languages, code, weights, bias, np.maximum(2 * right / len(rows) - 1, 0.01))
+        x[np.repeat(np.arange(len(part)), np.diff(buckets.offsets)), buckets.flatten()] = shares.flatten()
+        yield at, x
+
+
+def _solve(square: np.ndarray, product: np.ndarray, steps: int = 500) -> np.ndarray:
+    """Solve ``square @ x = product`` by conjugate gradients, which need no copy of ``square``."""
+    scale = 1 / np.diag(square)[:, None]
+    x, left = np.zeros_like(product), product.copy()
+    way = scale * left
+    size, tiny = (left * way).sum(axis=0), np.float32(1e-30)
+    for _ in range(steps):
+        if (np.abs(left).max(axis=0) <= 1e-5 * np.abs(product).max(axis=0)).all():
+            break
+        moved = square @ way
+        step = size / np.maximum((way * moved).sum(axis=0), tiny)
+        x += step * way
+        left -= step * moved
+        turned = scale * left
+        before, size = size, (left * turned).sum(axis=0)
+        way = turned + size / np.maximum(before, tiny) * way
+    return x
 
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
