@@ -163,14 +163,17 @@ def _groups(classes: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     links = _confirmed(stored(stars.where(_plausible(percent)).select("a", "b"), "star-pairs"), classes, texts, shingle, percent)
     groups = stored(components(links), "groups")
 
-    # Bands whose members are still in several groups: compare across the groups.
+    # Bands whose members are still in several groups: compare across the groups. The members of a
+    # band's largest group needn't meet each other, so only the others look for partners.
     split = members.select("id", "band").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = split.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    split = stored(split.join(mixed.select("band"), "band").join(sketches, "id"), "split-bands")
-    left = split.select("band", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"), F.col("odd").alias("oa"))
-    right = split.select("band", F.col("id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), F.col("odd").alias("ob"))
-    pairs = left.join(right, "band").where((F.col("ca") > F.col("cb")) & _plausible(percent)).select("a", "b").distinct()
-    ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    shares = split.groupBy("band", "component").agg(F.count("*").alias("share"))
+    mixed = shares.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("share", "component")).alias("largest"))
+    split = stored(split.join(mixed.where("groups > 1").drop("groups"), "band").join(sketches, "id"), "split-bands")
+    left = split.select("band", "largest", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"), F.col("odd").alias("oa"))
+    others = split.where("component <> largest")
+    right = others.select("band", F.col("id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), F.col("odd").alias("ob"))
+    pairs = left.join(right, "band").where(((F.col("ca") == F.col("largest")) | (F.col("ca") > F.col("cb"))) & _plausible(percent))
+    ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = _confirmed(stored(ordered.join(stars.select("a", "b"), ["a", "b"], "left_anti"), "cross-pairs"), classes, texts, shingle, percent)
     return components(links.unionByName(more))
 
