@@ -16,7 +16,7 @@ from newsatlas.schemas import ARTICLE_FIELDS
 from newsatlas.sinks.search_index import SearchIndex
 from newsatlas.sinks.staged import read_staged_articles, write_staged_articles
 from newsatlas.sources.messages import MESSAGE_TABLE_SCHEMA, read_message_table_stream
-from newsatlas.streaming.ingest import start_ingest
+from newsatlas.streaming.ingest import fetch_cited_pages, start_ingest
 from newsatlas.streaming.scoring import AVAILABLE_NOW, run_to_end, start_stream_classify
 from newsatlas.streaming.staged import stream_staged_articles
 from newsatlas.streaming.timeline import TimelineTable, start_live_timeline
@@ -148,12 +148,43 @@ def test_ingest_stream_equals_batch_build(spark, scratch):
         rows = lines.where(F.col("snapshot") == r.snapshot).orderBy("row_no").collect()
         with open(f"{watched}/{r.snapshot}", "w", encoding="utf-8") as out:
             out.write("\n".join(x.line for x in rows) + "\n")
-    run_to_end(start_ingest(spark, watched, pages, f"{scratch}/staged", f"{scratch}/ckpt", AVAILABLE_NOW, 5))
+    run_to_end(start_ingest(spark, watched, f"{scratch}/staged", f"{scratch}/ckpt", AVAILABLE_NOW, 5, pages_for=lambda events: pages))
     got = sorted(map(tuple, read_staged_articles(spark, f"{scratch}/staged").collect()))
     want = sorted(map(tuple, art.build_articles(lines, pages).collect()))
     assert got == want
 
 
+def test_ingest_sees_pages_stored_after_its_start(spark, scratch):
+    root = data_dir("sf0.001")
+    lines, pages = read_table(spark, root, "event_lines"), read_table(spark, root, "fetched_pages")
+    snapshot = art.build_articles(lines, pages).groupBy("publish_date").count().orderBy(F.desc("count")).first().publish_date
+    lines = lines.where(F.col("snapshot").startswith(snapshot))
+    watched, stored = f"{scratch}/snapshots", f"{scratch}/pages"
+    os.makedirs(watched)
+    pages.limit(0).write.parquet(stored)
+    query = start_ingest(
+        spark, watched, f"{scratch}/staged", f"{scratch}/ckpt", pages_for=lambda events: spark.read.schema(pages.schema).parquet(stored)
+    )
+    try:
+        query.processAllAvailable()
+        pages.write.mode("append").parquet(stored)
+        rows = lines.orderBy("row_no").collect()
+        with open(f"{watched}/{rows[0].snapshot}", "w", encoding="utf-8") as out:
+            out.write("\n".join(x.line for x in rows) + "\n")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(map(tuple, read_staged_articles(spark, f"{scratch}/staged").collect()))
+    assert got and got == sorted(map(tuple, art.build_articles(lines, pages).collect()))
+
+
+def test_ingest_downloads_the_pages_of_its_events(spark, scratch):
+    # Made-up event line; the reserved host can't be reached, so its article has no page.
+    url = "http://news.invalid/a"
+    events = spark.createDataFrame([(url,), ("ftp://news.invalid/b",)], "source_url string")
+    assert [(r.url, r.html) for r in fetch_cited_pages(events).collect()] == [(url, None)]
+
+
 def test_index_survives_replays_new_checkpoints_and_read_errors(spark, scratch):
     import datetime as dt
 
