@@ -1,9 +1,8 @@
-"""Remove blocks of lines that other documents have too.
+"""Remove passages that stand elsewhere too.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends. So the same
-lines are cut at the same places wherever they stand, and text put in before them does not
-shift the cuts. Chunks of two or more lines that occur again anywhere are compared byte by
-byte, and only the first occurrence stays.
+Every two neighbouring lines, and every long line by itself, are looked up by hash in all
+documents, and those found are compared in full. Only the first occurrence stays. As the
+pairs overlap, a repeated passage goes from its first line to its last, whatever surrounds it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,58 +10,89 @@ from pyspark.sql import functions as F
 
 from newsatlas.llm.common import bound, stored
 
-#: On average one line in so many ends a chunk.
-MEAN_LINES = 2
+#: A line of more words than this is a passage by itself.
+LONG_LINE_WORDS = 50
 
+BLANKS = " \t\n\x0b\f\r"
 
-def chunks_of(text: Column) -> Column:
-    """The text's chunks, an array of (no, lines, body); null for a null text."""
 
-    def ends(hashes: Column) -> Column:
-        def ends_here(line: Column, k: Column) -> Column:
-            rolled = line.bitwiseXOR(F.shiftleft(F.coalesce(F.get(hashes, k - 1), F.lit(0)), 1))
-            return (k == F.size(hashes) - 1) | (F.pmod(F.shiftrightunsigned(rolled, 7), F.lit(MEAN_LINES)) == 0)
+def lines_of(text: Column) -> Column:
+    """The text's lines, each with the blank lines that follow it."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
-        return F.filter(F.transform(hashes, lambda line, k: F.when(ends_here(line, k), k)), lambda k: k.isNotNull())
 
-    def cut(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, k: Column) -> Column:
-            first = F.coalesce(F.get(ends, k - 1), F.lit(-1)) + 1
-            body = F.array_join(F.slice(lines, first + 1, end - first + 1), "\n")
-            return F.struct(k.alias("no"), (end - first + 1).alias("lines"), body.alias("body"))
+def bare_lines(text: Column) -> Column:
+    """The lines as they are compared: without white space at their ends."""
+    return F.transform(lines_of(text), lambda line: F.rtrim(line, F.lit(BLANKS)))
 
-        return F.transform(ends, chunk)
 
-    def chunks(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return bound(hashes, lambda hashes: bound(ends(hashes), lambda ends: cut(lines, ends)))
+def passages_of(text: Column) -> Column:
+    """All pairs of neighbouring lines and all long lines, an array of (no, lines, hash)."""
 
-    return F.when(text.isNotNull(), bound(F.split(text, "\n"), chunks))
+    def passage(no: Column, *lines: Column) -> Column:
+        return F.struct(no.alias("no"), F.lit(len(lines)).alias("lines"), F.xxhash64(*lines).alias("hash"))
+
+    def passages(lines: Column) -> Column:
+        def pair(line: Column, k: Column) -> Column:
+            return F.when((line != "") & (k < F.size(lines) - 1), passage(k, line, F.get(lines, k + 1)))
+
+        def long_line(line: Column, k: Column) -> Column:
+            # So many words have at least twice as many characters; most lines need no count.
+            is_long = (F.length(line) > 2 * LONG_LINE_WORDS) & (F.regexp_count(line, F.lit(r"\S+")) > LONG_LINE_WORDS)
+            return F.when(is_long, passage(k, line))
+
+        return F.filter(F.concat(F.transform(lines, pair), F.transform(lines, long_line)), lambda p: p.isNotNull())
+
+    return bound(bare_lines(text), passages)
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All documents with repeated multi-line chunks taken out of ``text``.
+    """All documents with repeated passages taken out of ``text``.
 
+    A passage is two or more lines in a row, or one line of over ``LONG_LINE_WORDS`` words.
     Adds ``removed_lines``; other columns stay, so an input column of that name is replaced.
     The occurrence in the document with the smallest key counts as the first, then the one
-    nearest to the start. Rows with the same key and text are one document here and get the
-    same result. Single lines stay however often they occur. Null texts stay null; a text
-    of which nothing is left becomes empty.
+    nearest to the start; so the first occurrence of every line stays. Rows with the same key
+    and text are one document here and get the same result. Shorter single lines stay however
+    often they occur. Null texts stay null; a text of which only blank lines are left becomes
+    empty.
     """
-    chunks = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_text"), F.explode(chunks_of(F.col(text))).alias("c"))
-    chunks = chunks.where("c.lines > 1").select("_key", "_text", "c.*").withColumn("hash", F.xxhash64("body"))
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    seen = stored(chunks.join(repeated, "hash"), "repeated-chunks")
 
-    # Grouping by the text itself is the comparison of bytes.
+    def joined(found: DataFrame, how: str) -> DataFrame:
+        same = docs[key].eqNullSafe(found["_key"]) & (F.xxhash64(docs[text]) == found["_text"])
+        return docs.join(found, same, how)
+
+    passages = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_text"), F.explode(passages_of(F.col(text))).alias("p"))
+    passages = passages.select("_key", "_text", "p.*")
+    repeated = passages.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    places = passages.join(repeated, "hash").groupBy("_key", "_text").agg(F.collect_set(F.struct("no", "lines", "hash")).alias("_places"))
+
+    def with_body(lines: Column) -> Column:
+        return F.transform("_places", lambda p: p.withField("body", F.array_join(F.slice(lines, p["no"] + 1, p["lines"]), "\n")))
+
+    seen = joined(places, "inner").select("_key", "_text", F.explode(bound(bare_lines(F.col(text)), with_body)).alias("p"))
+    seen = stored(seen.select("_key", "_text", "p.*"), "repeated-passages")
+
+    # Grouping by the text itself is the comparison in full.
+    same_text = ["hash", "lines", "body"]
     spot = F.struct("_key", "_text", "no")
-    first = seen.groupBy("hash", "body").agg(F.min(spot).alias("first"), F.count("*").alias("times")).where("times > 1")
-    again = seen.join(first.select("hash", "body", "first"), ["hash", "body"]).where(~spot.eqNullSafe(F.col("first")))
-    removed = again.groupBy("_key", "_text").agg(F.collect_set("no").alias("_removed"), F.sum("lines").alias("_count"))
-    removed = stored(removed, "removed-chunks")
-
-    same = docs[key].eqNullSafe(removed["_key"]) & (F.xxhash64(docs[text]) == removed["_text"])
-    marked = docs.join(removed, same, "left").drop("_key", "_text")
-    kept = F.filter(chunks_of(F.col(text)), lambda c: ~F.array_contains("_removed", c["no"]))
-    cleaned = F.when(F.col("_removed").isNotNull(), F.array_join(F.transform(kept, lambda c: c["body"]), "\n")).otherwise(F.col(text))
-    return marked.withColumns({text: cleaned, "removed_lines": F.coalesce("_count", F.lit(0)).cast("long")}).drop("_removed", "_count")
+    first = seen.groupBy(same_text).agg(F.min(spot).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    again = seen.join(first, same_text).where(~spot.eqNullSafe(F.col("first")))
+    # In a line's third repetition in a row, the second pair shares a line with the first.
+    overlaps = (F.col("lines") == 2) & F.struct("_key", "_text", F.col("no") - 1).eqNullSafe(F.col("first"))
+    gone = F.sequence(F.col("no") + overlaps.cast("int"), F.col("no") + F.col("lines") - 1)
+    removed = again.select("_key", "_text", F.explode(gone).alias("no")).groupBy("_key", "_text").agg(F.collect_set("no").alias("_removed"))
+    removed = stored(removed, "removed-lines")
+
+    def cut(lines: Column) -> Column:
+        def rest(numbers: Column) -> Column:
+            return F.array_join(F.transform(numbers, lambda k: F.get(lines, k)), "\n")
+
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
+        return F.struct(rest(left).alias("text"), F.size(F.split(rest(F.col("_removed")), "\n")).alias("removed"))
+
+    marked = joined(removed, "left").drop("_key", "_text")
+    marked = marked.withColumn("_cut", F.when(F.col("_removed").isNotNull(), bound(lines_of(F.col(text)), cut)))
+    rest = F.when(F.col("_cut.text").rlike(r"\S"), F.col("_cut.text")).otherwise("")
+    cleaned = F.when(F.col("_removed").isNotNull(), rest).otherwise(F.col(text))
+    return marked.withColumns({text: cleaned, "removed_lines": F.coalesce("_cut.removed", F.lit(0)).cast("long")}).drop("_removed", "_cut")
