@@ -2,11 +2,13 @@
 
 Two histograms describe a text: kinds of characters, and common words. Their Jensen-Shannon
 distances to the sums over all documents of the language tell prose from tables, code, word
-lists and text in another language. Short texts have rough histograms and are not judged so.
+lists and text in another language. How far common words stray by chance depends on the
+language and on a text's length, so that limit comes from the documents themselves. Short
+texts have rough histograms and are not judged so.
 Plain counts of repetition and length come first. All work is done in SQL expressions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsatlas.llm.common import stored
@@ -24,10 +26,14 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: Characters that are counted apart; all others of a word are letters, as a rule.
 SIGNS = {"upper": "[A-Z]", "digit": "[0-9]", "mark": r"[.,;:!?'\x22()-]", "symbol": r"[#*$%&|<>=+/\\_{}\[\]@^~`]"}
 
-#: Least words for a fair histogram, and the largest distances that prose shows.
+#: Least words for a fair histogram, and the largest distance of signs that prose shows.
 LEAST_WORDS = 50
 MOST_SIGN_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.4
+
+#: Standard deviations above the median from which a distance of common words is odd, and
+#: how many different distances it takes to tell.
+MOST_WORD_DEVIATIONS = 3
+LEAST_DISTANCES = 10
 
 
 def repeated_words(hashes: str, ordered: str) -> Column:
@@ -97,14 +103,32 @@ def distance(own: str, reference: str) -> Column:
     return F.when((sizes[0] > 0) & (sizes[1] > 0), F.sqrt(F.greatest(divergence, F.lit(0.0))))
 
 
+def word_limits(df: DataFrame) -> DataFrame:
+    """The largest usual ``word_distance`` for each ``lang`` and length ``band``.
+
+    Quartiles give the deviation, so odd texts hardly move it, and copies count once. Longer
+    texts stray less: a shorter band's limit holds for them too, if theirs is higher or if
+    they are too few. The limit is null where shorter texts are too few as well.
+    """
+    distances = df.where("not base_failed and word_distance is not null").select("lang", "band", "word_distance").distinct()
+    quartiles = distances.groupBy("lang", "band").agg(
+        F.percentile_approx("word_distance", [0.25, 0.5, 0.75]).alias("q"), F.count("*").alias("distances")
+    )
+    # The quartiles of a normal distribution are 1.349 standard deviations apart.
+    usual = F.col("q")[1] + MOST_WORD_DEVIATIONS * (F.col("q")[2] - F.col("q")[0]) / 1.349
+    shorter = Window.partitionBy("lang").orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return quartiles.select("lang", "band", F.min(F.when(F.col("distances") >= LEAST_DISTANCES, usual)).over(shorter).alias("word_limit"))
+
+
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Counts, distances and the verdict ``kept`` for every whole text.
 
     Words are what white space parts. ``n_dup_lines`` counts lines with a word that equal an
     earlier one, and ``n_repeat_words`` the words in three-word windows that occur again.
     ``base_failed``: under 50 words, or over half of the words repeated. The others are
-    rejected if a distance to their language's histograms is larger than prose shows; texts
-    without a language are not compared. Null texts count as empty. Repeated rows are judged
+    rejected if their signs are further from their language's than prose shows, or their
+    common words further than is usual for texts of that language and length; texts without a
+    language are not compared. Null texts count as empty. Repeated rows are judged
     each for itself; other columns are left out.
     """
     measured = stored(measures(docs, key, text, lang), "text-measures")
@@ -116,9 +140,12 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
         "sign_distance": distance("signs", "lang_signs"),
         "word_distance": distance("spread", "lang_spread"),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
+        # Each band's texts are up to twice as long as those of the one before.
+        "band": F.floor(F.log2(F.greatest("n_words", F.lit(1)) / LEAST_WORDS)),
     })
+    df = df.join(word_limits(df), ["lang", "band"], "left")
     odd = (F.col("n_words") >= LEAST_WORDS) & (
-        (F.coalesce("sign_distance", F.lit(0.0)) > MOST_SIGN_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MOST_WORD_DISTANCE)
+        (F.coalesce("sign_distance", F.lit(0.0)) > MOST_SIGN_DISTANCE) | F.coalesce(F.col("word_distance") > F.col("word_limit"), F.lit(False))
     )
     return df.select(
         F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
