@@ -1,7 +1,8 @@
-"""Comparing Spark results with DuckDB results as multisets of normalised rows."""
+"""Test-data folders, and comparing Spark results with DuckDB results as multisets of normalised rows."""
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -17,6 +18,11 @@ TABLES = [
 ]
 
 
+def data_dir(name: str) -> str:
+    """A test-data folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def norm(value):
     if isinstance(value, float):
         if math.isnan(value):

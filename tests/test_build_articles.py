@@ -12,7 +12,7 @@ from newsatlas.functions.text import collapse_whitespace
 from newsatlas.plans.articles import build_articles, snapshot_stage_counts
 from newsatlas.tables import read_table
 
-from conftest import data_dir
+from helpers import data_dir
 
 _STRIP = re.compile(r"[^a-zA-Z0-9 \t\n\x0b\x0c\r]+")
 

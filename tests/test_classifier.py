@@ -91,7 +91,7 @@ def test_evaluation_reports(spark):
 def test_accuracy_agrees_with_the_evaluator(spark):
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
-    from conftest import data_dir
+    from helpers import data_dir
     from newsatlas.plans import model_jobs, training as tr
 
     root = data_dir("sf0.01")

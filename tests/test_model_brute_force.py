@@ -10,7 +10,7 @@ from pyspark.ml.feature import StopWordsRemover
 from newsatlas.plans import model_jobs
 from newsatlas.plans.corpus_jobs import train_test_split, training_corpus
 
-from conftest import data_dir
+from helpers import data_dir
 
 V = 250_000
 

@@ -10,7 +10,7 @@ from newsatlas.sources.feed import parse_events
 from newsatlas.sources.messages import decode_messages
 from newsatlas.tables import read_table
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def _plan(df) -> str:

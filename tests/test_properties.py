@@ -7,7 +7,7 @@ from newsatlas.plans import model_jobs
 from newsatlas.plans.scoring import documents
 from newsatlas.tables import read_table
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def _rows(df):

@@ -23,7 +23,7 @@ from newsatlas.streaming.timeline import TimelineTable, start_live_timeline
 from newsatlas.streaming.upsert import start_stream_upsert
 from newsatlas.tables import read_table
 
-from conftest import data_dir
+from helpers import data_dir
 
 ARTICLE_DDL = "_c0 long, country_name string, country_code string, latitude double, longitude double, source_url string, title string, description string, text string, publish_date string"
 
