@@ -2,17 +2,20 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsatlas.llm import (
     decontamination,
     language_id,
     line_dedup,
+    manifest,
     near_duplicates,
     packing,
     personal_data,
+    phrases,
     quality_rules,
+    secret_scan,
     token_counts,
     toxicity,
     warc,
@@ -80,18 +83,22 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
 
 
+def count_of(spans: str, kind: str) -> Column:
+    """Number of spans of a kind, named after it."""
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def listed(spans: Column | str) -> Column:
+    """Spans as text: kind, start and end of each."""
+    texts = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string")))
+    return F.array_join(texts, ",")
+
+
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data.find_personal_data(read_table(spark, root, "documents"))
 
-    def of_kind(kind):
-        return lambda x: x["kind"] == kind
-
-    def listed(spans):
-        texts = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string")))
-        return F.array_join(texts, ",")
-
-    counts = [F.size(F.filter("base", of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [count_of("base", kind) for kind in personal_data.KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed(F.array_sort(F.concat("base", "inferred"))).alias("spans")
     )
@@ -116,3 +123,34 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), shingle=2)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language of the documents."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
+
+
+def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset.
+
+    To show that the proofs notice changes, a third of the documents, chosen by id, are checked
+    with their text in lower case.
+    """
+    docs = read_table(spark, root, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    before = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.leaf_digest(*before, F.col("text"))
+    found = F.when(changed, manifest.leaf_digest(*before, F.translate("text", capitals, capitals.lower()))).otherwise(leaf)
+    proofs = manifest.build_manifest(docs, leaf, found)
+    proofs = proofs.withColumn("folded_root", manifest.folded(F.col("found"), F.col("path")))
+    proof = manifest.proof_digest(F.col("path")).alias("proof_sha256")
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents"))
+    base = F.filter("spans", lambda x: x["place"] < len(secret_scan.BASE_RULES))
+    counts = [count_of("spans", rule.kind) for rule in secret_scan.BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
