@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than apart, for each language.
 
 The words of a corpus form a weighted graph: its nodes are runs of three words, its edges the
-four-word runs that join two overlapping nodes. Text that runs on between rare words is one
-compact path, and equal paths are added up before they are cut into edges. The count of a
-shorter phrase is the flow through its node: the edges that leave it and the pieces that end
-in it.
+four-word runs that join two overlapping nodes. Text that runs on without a rare word, pair or
+triple is one compact path, and equal paths are added up before they are cut into edges. The
+count of a shorter phrase is the flow through its node: the edges that leave it and the pieces
+that end in it.
 """
 
 import functools
@@ -31,7 +31,7 @@ BLANKS = b" \t"
 #: Bytes of text whose words are found together; a longer piece comes whole.
 BLOCK_BYTES = 1 << 20
 
-#: Counters of the sketch of common words and pairs, one byte each, and how many travel together.
+#: Counters of the sketch of common word runs, one byte each, and how many travel together.
 SKETCH_SLOTS = 1 << 26
 SHELF_SLOTS = 1 << 18
 
@@ -61,9 +61,9 @@ def powers(base: int, count: int) -> np.ndarray:
     return factors.cumprod()
 
 
-def words_of(lang: str, block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, whether it follows another in its piece, and the sketch's
-    slots of the word and of the pair that it forms with the word before."""
+def words_of(lang: str, block: bytes) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Start and end of every word; and for the runs of one, two and three words that end in it,
+    whether they lie in one piece, and their slots in the sketch."""
     signs = np.frombuffer(block, np.uint8)
     kinds = np.zeros(256, np.uint8)
     kinds[list(BLANKS)], kinds[list(PIECE_ENDS)] = 1, 2
@@ -78,8 +78,15 @@ def words_of(lang: str, block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarra
     np.cumsum((signs + np.uint64(1)) * powers(MULTIPLIER, size)[: len(block)], out=sums[1:])
     codes = (sums[ends] - sums[starts]) * powers(pow(MULTIPLIER, -1, 1 << 64), size)[starts]
     codes = mixed(codes ^ np.uint64(zlib.crc32(lang.encode())))
-    pairs = mixed(np.concatenate((codes[:1], codes[:-1])) * np.uint64(3) + codes)
-    return starts, ends, follows, slots(codes), slots(pairs)
+    pairs = mixed(before(codes) * np.uint64(3) + codes)
+    triples = mixed(before(pairs) * np.uint64(5) + codes)
+    whole = [np.ones(len(starts), bool), follows, follows & before(follows)]
+    return starts, ends, whole, [(run % np.uint64(SKETCH_SLOTS)).astype(np.int64) for run in (codes, pairs, triples)]
+
+
+def before(values: np.ndarray) -> np.ndarray:
+    """For each place the value of the one before; the first keeps its own."""
+    return np.concatenate((values[:1], values[:-1]))
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
@@ -87,14 +94,10 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(29))
 
 
-def slots(codes: np.ndarray) -> np.ndarray:
-    return (codes % np.uint64(SKETCH_SLOTS)).astype(np.int64)
-
-
 def common_slots(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for every slot of the sketch: whether its words and pairs occur ``least`` times.
+    """A bit for every slot of the sketch: whether its word runs occur ``least`` times.
 
-    Different words may share a slot, so rare ones can pass; a common one never fails. The
+    Different runs may share a slot, so rare ones can pass; a common one never fails. The
     sketch has the same size whatever the corpus, and a fuller one only lets more through.
     """
     least = min(least, 255)
@@ -103,20 +106,20 @@ def common_slots(texts: DataFrame, least: int) -> np.ndarray:
         seen = np.zeros(SKETCH_SLOTS, np.uint8)
         for part in text_chunks(batches, "text"):
             for lang, block in blocks(part):
-                _, _, follows, words, pairs = words_of(lang, block)
-                slot, times = np.unique(np.concatenate((words, pairs[follows])), return_counts=True)
+                _, _, whole, slots = words_of(lang, block)
+                slot, times = np.unique(np.concatenate([own[fits] for own, fits in zip(slots, whole)]), return_counts=True)
                 seen[slot] = np.minimum(seen[slot] + times, 255)
         for shelf, counts in enumerate(seen.reshape(-1, SHELF_SLOTS)):
             if counts.any():
-                yield pa.RecordBatch.from_pydict({"shelf": [shelf], "counts": [counts.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"shelf": [shelf], "counts": [zlib.compress(counts, 1)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {}
         for batch in batches:
             for shelf, counts in zip(batch.column("shelf").to_pylist(), batch.column("counts")):
-                counts = np.frombuffer(counts.as_buffer(), np.uint8)
-                before = total.get(shelf)
-                total[shelf] = counts if before is None else before + np.minimum(counts, 255 - before)
+                counts = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint8)
+                sums = total.get(shelf)
+                total[shelf] = counts if sums is None else sums + np.minimum(counts, 255 - sums)
         for shelf, counts in total.items():
             yield pa.RecordBatch.from_pydict({"shelf": [shelf], "common": [np.packbits(counts >= least).tobytes()]})
 
@@ -128,28 +131,30 @@ def common_slots(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def paths_of(lang: str, block: bytes, common: np.ndarray) -> tuple[int, pa.Array]:
-    """The number of all words, and the runs of words that are common, alone and in pairs."""
-
-    def passes(slot: np.ndarray) -> np.ndarray:
-        return (common[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+    """The number of all words, and the paths: runs of words that are common, also in twos and threes.
 
-    starts, ends, follows, words, pairs = words_of(lang, block)
-    known = passes(words)
-    joined = follows & passes(pairs) & known & np.concatenate(([False], known[:-1]))
-    starts, ends, joined = starts[known], ends[known], joined[known]
+    At a triple that isn't common a path forks: its second word ends one path and starts the next.
+    The first of them then ends in a blank, and no phrase starts in its last word.
+    """
+    starts, ends, whole, slots = words_of(lang, block)
+    count = len(starts)
+    known, joined, linked = [fits & ((common[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1) for fits, slot in zip(whole, slots)]
+    joined &= known & before(known)
+    fork = joined[:-1] & joined[1:] & ~linked[1:]
+    fork = np.concatenate((fork, np.zeros(count - len(fork), bool)))
+    starts, sizes, joined, fork = starts[known], (ends - starts)[known], joined[known], fork[known]
     if not len(starts):
-        return len(words), pa.array([], pa.string())
-    # One blank stays behind every word that another one of its path follows.
-    blank = np.concatenate((joined[1:], [False]))
-    turns = np.zeros(len(block) + 1, np.int8)
-    turns[starts] += 1
-    turns[ends + blank] -= 1
-    signs = np.frombuffer(block, np.uint8)[np.cumsum(turns[:-1], dtype=np.int8) == 1]
-    places = np.cumsum(ends + blank - starts)
+        return count, pa.array([], pa.string())
+    word = np.repeat(np.arange(len(starts)), 1 + fork)
+    second = np.diff(word, prepend=-1) == 0
+    first = second | ~joined[word]
+    blank = np.concatenate((~first[1:], [False])) | (fork[word] & ~second)
+    sizes = sizes[word] + blank
+    places = np.cumsum(sizes)
+    signs = np.frombuffer(block, np.uint8)[np.repeat(starts[word] - places + sizes, sizes) + np.arange(places[-1])]
     signs[places[blank] - 1] = ord(" ")
-    first = np.flatnonzero(~joined)
-    offsets = np.concatenate(([0], places[first[1:] - 1], places[-1:])).astype(np.int32)
-    return len(words), pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(signs))
+    offsets = np.concatenate(((places - sizes)[first], places[-1:])).astype(np.int32)
+    return count, pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(signs))
 
 
 def compact_paths(texts: DataFrame, least: int) -> DataFrame:
@@ -177,10 +182,11 @@ def joined_words(words: Column, start: Column | int, length: Column | int) -> Co
 
 def phrase_counts(paths: DataFrame, least: int, longest: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` in words and count ``a`` of all phrases found ``least`` times."""
-    words = F.split("path", " ", -1)
+    words = F.split(F.rtrim("path"), " ", -1)
+    starts = F.size(words) - F.endswith("path", F.lit(" ")).cast("int")
     # The longest run from every word on: an edge of the graph, or a shorter one where a path ends.
     grams = paths.where(F.col("path").isNotNull()).select(
-        "lang", "times", F.explode(F.transform(words, lambda _, at: joined_words(words, at + 1, longest))).alias("gram")
+        "lang", "times", F.explode(F.transform(F.sequence(F.lit(1), starts), lambda at: joined_words(words, at, longest))).alias("gram")
     )
     edges = grams.groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     words = F.split("gram", " ", -1)
