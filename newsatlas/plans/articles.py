@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsatlas.operators.events import complete_events, first_event_per_url
-from newsatlas.operators.pages import attach_page_metadata, drop_unscraped, page_metadata
+from newsatlas.operators.pages import attach_page_metadata, clean_page_text, drop_unscraped, page_metadata
 from newsatlas.schemas import ARTICLE_FIELDS
 from newsatlas.sources.feed import parse_events
 
@@ -57,6 +57,11 @@ def build_articles(
     return shape_articles(drop_unscraped(rows, keep_failed))
 
 
+def titled_articles(events: DataFrame, valid_pages: DataFrame) -> DataFrame:
+    """Articles from first complete events and the titles ``(url, title, description)`` of their pages."""
+    return shape_articles(drop_unscraped(attach_page_metadata(events, clean_page_text(valid_pages))))
+
+
 def snapshot_stage_counts(event_lines: DataFrame, fetched_pages: DataFrame) -> DataFrame:
     """Per snapshot: lines, complete events, first events per URL, and articles.
 

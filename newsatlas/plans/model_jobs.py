@@ -19,13 +19,17 @@ def _split(spark, root):
     return tr.split_corpus(_corpus(spark, root))
 
 
+def saved_model_folder(spark: SparkSession, root: str) -> str:
+    """Folder of the topic model for the corpora under ``root``, trained once per application."""
+    return tr.ensure_topic_model(
+        spark, root, read_table(spark, root, "news_records"), read_table(spark, root, "war_headlines")
+    )
+
+
 def topic_model(spark: SparkSession, root: str):
     """The topic model for the corpora under ``root``: trained and saved once per
     application, then loaded from its folder."""
-    folder = tr.ensure_topic_model(
-        spark, root, read_table(spark, root, "news_records"), read_table(spark, root, "war_headlines")
-    )
-    return tr.load_model(spark, folder)
+    return tr.load_model(spark, saved_model_folder(spark, root))
 
 
 def index_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -26,9 +26,13 @@ def classify_articles(messages: DataFrame, model: PipelineModel, keep_provenance
     stages run, so the same function serves a streaming DataFrame.
     """
     complete = drop_incomplete_messages(decode_messages(messages))
-    scored = with_location(predict(model, complete))
-    extra = [c for c in PROVENANCE if keep_provenance and c in messages.columns]
-    return scored.select(
+    return shape_documents(predict(model, complete), keep_provenance)
+
+
+def shape_documents(scored: DataFrame, keep_provenance: bool = False) -> DataFrame:
+    """Map-ready documents from complete, scored articles."""
+    extra = [c for c in PROVENANCE if keep_provenance and c in scored.columns]
+    return with_location(scored).select(
         *extra,
         "title",
         "description",

@@ -174,6 +174,37 @@ def _unzip_first_member(batches):
                 )
 
 
+def archive_fault(content: bytes) -> str | None:
+    """What is wrong with a ZIP archive, or None."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            damaged = archive.testzip()
+        return damaged and f"damaged archive: {damaged}"
+    except Exception as error:
+        return f"damaged archive: {error}"
+
+
+def readable_archives(downloads: DataFrame) -> DataFrame:
+    """Downloads ``(url, status, content, error)`` that keep their content only if it is a sound archive.
+
+    An answer with an error status, such as 404, and a damaged archive get an error instead.
+    """
+
+    def check(batches):
+        for batch in batches:
+            refused = batch["status"].notna() & (batch["status"] != 200)
+            batch.loc[refused, "error"] = "status " + batch["status"].astype("Int64").astype(str)
+            batch.loc[refused, "content"] = None
+            held = batch["content"].notna()
+            faults = batch.loc[held, "content"].map(archive_fault)
+            faults = faults[faults.notna()]
+            batch.loc[faults.index, "error"] = faults
+            batch.loc[faults.index, "content"] = None
+            yield batch
+
+    return downloads.mapInPandas(check, downloads.schema)
+
+
 def unzip_archives(archives: DataFrame) -> DataFrame:
     """Lines of the first member of each archive in a ``content`` (binary) column:
     ``(member, row_no, line)``, numbered in file order, emitted in bounded batches."""

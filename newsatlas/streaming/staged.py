@@ -50,6 +50,21 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a topic folder as a broker would deliver it: ``(topic_partition, msg_offset, received_at, value)``.
+
+    Files have no offsets. A digest of the message stands for it, so that a message sent twice
+    counts as the same one.
+    """
+    sent = spark.readStream.schema("topic string, key string, value string").parquet(folder)
+    return sent.select(
+        F.lit(0).alias("topic_partition"),
+        F.xxhash64("value").alias("msg_offset"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
+    )
+
+
 def start_routes(
     messages: DataFrame,
     checkpoint_root: str,

@@ -38,3 +38,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def fixed_folder(spark: SparkSession, name: str) -> str:
     """A stable folder path under the shared root, reused across calls."""
     return f"{shared_root(spark)}/newsatlas/{name}"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written its whole result to ``path``."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
