@@ -63,7 +63,7 @@ def index_labels(train_rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_topic_model(train_rows: DataFrame) -> PipelineModel:
+def fit_topic_model(train_rows: DataFrame, smoothing: float = 1.0) -> PipelineModel:
     """Fit the serving model on rows with non-null ``category`` and ``text``.
 
     The training rows are persisted for the three passes (labels, IDF, Naive Bayes)
@@ -83,6 +83,7 @@ def fit_topic_model(train_rows: DataFrame) -> PipelineModel:
                 labelCol=LABEL_COLUMN,
                 predictionCol="prediction",
                 modelType="multinomial",
+                smoothing=smoothing,
             ),
             IndexToString(
                 inputCol="prediction", outputCol=PREDICTED_NAME, labels=list(indexer.labels)

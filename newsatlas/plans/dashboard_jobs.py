@@ -7,6 +7,8 @@ source_url)``, taken from the copy received last.
 from pyspark.sql import DataFrame, SparkSession
 
 from newsatlas.operators import analytics as an
+from newsatlas.operators import tiles
+from newsatlas.plans.message_jobs import index_documents
 from newsatlas.plans.model_jobs import topic_model
 from newsatlas.plans.scoring import documents as docs_of
 from newsatlas.tables import read_table
@@ -22,6 +24,11 @@ def article_map(spark: SparkSession, root: str, bbox=an.DEFAULT_MAP_WINDOW) -> D
     return an.article_map(documents(spark, root), bbox)
 
 
+def map_tiles(spark: SparkSession, root: str, finest: int = 10) -> DataFrame:
+    """Indexed documents summed up in map tiles for every zoom level."""
+    return tiles.map_tiles(index_documents(spark, root), finest)
+
+
 def category_count_by_country(spark: SparkSession, root: str, category: str = "CRIME") -> DataFrame:
     """Documents of one predicted category per country, such as crime news by country."""
     return an.category_count_by_country(documents(spark, root), category)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsatlas.functions.times import parse_stamp, stamp_day
 from newsatlas.operators import analytics as an
 from newsatlas.operators import messages as msg
+from newsatlas.operators import trends
 from newsatlas.plans.model_jobs import topic_model
 from newsatlas.plans.scoring import classify_articles as classify
 from newsatlas.schemas import ARTICLE_FIELDS
@@ -114,3 +115,8 @@ def index_documents(spark: SparkSession, root: str, folder: str = None) -> DataF
 def write_search_index(spark: SparkSession, root: str, folder: str = None) -> DataFrame:
     """Append scored documents to the index (created with its mapping if missing)."""
     return index_documents(spark, root, folder)
+
+
+def trending_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The words that rose most in each country's news each day, against the week before."""
+    return trends.trending_words(trends.latest_articles(_complete(spark, root)), k)

@@ -128,3 +128,12 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 def class_precision_recall(spark: SparkSession, root: str) -> DataFrame:
     """Per class precision, recall and F1 on the held-out rows."""
     return an.class_precision_recall(_scored_test(spark, root))
+
+
+#: Smoothings that are tried out.
+SMOOTHINGS = (0.01, 0.1, 1.0, 10.0, 100.0)
+
+
+def tune_topic_model(spark: SparkSession, root: str, smoothings: tuple = SMOOTHINGS, folder: str = None) -> DataFrame:
+    """Choose the smoothing by cross-validation, refit and save the model, and measure it on held-out rows."""
+    return tr.tune_topic_model(_split(spark, root), smoothings, folder or new_folder(spark, "tuned-model"))

@@ -13,6 +13,7 @@ from newsatlas.operators.classifier import (
     save_topic_model,
 )
 from newsatlas.operators.corpus import clean_corpus, label_corpus, news_corpus, train_test_split, union_corpora
+from newsatlas.operators.tuning import cross_validate
 from newsatlas.sources.corpus import read_labelled_json
 from newsatlas.workspace import fixed_folder
 
@@ -91,6 +92,27 @@ def train_topic_model(news_lines: DataFrame, war_rows: DataFrame, model_folder:
     return model, report
 
 
+def tune_topic_model(split: DataFrame, smoothings: tuple, model_folder: str) -> DataFrame:
+    """Cross-validate each smoothing on the training rows; save the best model, fitted on all of them.
+
+    One row per smoothing: ``(smoothing, accuracy, chosen, test_accuracy)``. Of equally good
+    ones the greatest is chosen, and only that one is measured on the test rows.
+    """
+    split = split.persist()
+    try:
+        train = train_rows(split)
+        count = train.count()
+        right = cross_validate(train, smoothings)
+        best = max(zip(right, smoothings))[1]
+        model = fit_topic_model(train, best)
+        save_topic_model(model, model_folder)
+        held_out = evaluate_accuracy(scored_test_rows(model, split)).first()["accuracy"]
+    finally:
+        split.unpersist()
+    rows = [(float(s), hits / count if count else None, s == best, held_out if s == best else None) for s, hits in zip(smoothings, right)]
+    return split.sparkSession.createDataFrame(rows, "smoothing double, accuracy double, chosen boolean, test_accuracy double")
+
+
 _MODEL_FOLDERS = {}
 
 
