@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsatlas.functions.geo import decimal_text, geo_point, to_double
+from newsatlas.functions.json import parse_objects
 from newsatlas.functions.times import parse_stamp, stamp_day
 from newsatlas.functions.urls import url_host
-from newsatlas.schemas import ARTICLE_FIELDS
+from newsatlas.schemas import ARTICLE_FIELDS, MESSAGE_SCHEMA
 
 
 def _all(conds):
@@ -126,7 +127,7 @@ def route_column():
     """``articles`` for a JSON object holding all ten keys, each a string or null;
     otherwise ``console``. Header rows have the keys, so they go to ``articles``."""
     v = F.try_parse_json(F.col("value"))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    is_object = F.size(parse_objects(F.col("value"), MESSAGE_SCHEMA)) == 1
     typed_ok = []
     for name in ARTICLE_FIELDS:
         field = F.try_variant_get(v, f"$.{name}", "variant")
