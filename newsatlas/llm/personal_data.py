@@ -7,6 +7,7 @@ patterns become known in turn. After a few rounds over this graph of patterns an
 the trusted patterns name identifiers that no fixed format covers.
 """
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -28,6 +29,10 @@ DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
 EDGES = "\"'.,;:!?()[]{}<>"
+WORD_BEHIND = re.compile(r" *(\S*)")
+
+#: Words with a digit or @; groups of digits with single spaces between them are one.
+CANDIDATE = re.compile(r"[0-9][0-9()./-]*(?: [0-9(][0-9()./-]*)+(?!\S)|[0-9@]\S*")
 
 SPANS = "array<struct<start:long,place:int,end:long,kind:string>>"
 
@@ -70,23 +75,33 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def neighbour(text: str, at: int, step: int) -> str:
-    """The word before (step -1) or behind (step 1) a place, or "" at the text's end; at most 30 signs."""
-    first = at if step > 0 else at - 1
-    while 0 <= first < len(text) and text[first] == " ":
-        first += step
-    end = first
-    while 0 <= end < len(text) and abs(end - first) < 30 and not text[end].isspace():
-        end += step
-    word = text[first:end] if step > 0 else text[end + 1 : first + 1]
-    return word.strip(EDGES).lower()
+def word_before(text: str, at: int) -> tuple[str, int]:
+    """The word before a place and where it starts, or "" at a line's start."""
+    while at > 0 and text[at - 1] == " ":
+        at -= 1
+    end = at
+    while at > 0 and not text[at - 1].isspace():
+        at -= 1
+    return context(text[at:end]), at
+
+
+def word_behind(text: str, at: int) -> str:
+    """The word behind a place, or "" at a line's end."""
+    match = WORD_BEHIND.match(text, at)
+    return context(match[1])
+
+
+def context(word: str) -> str:
+    """A word as patterns name it; a very long one by its digest, so that patterns stay short."""
+    word = word.strip(EDGES).lower()
+    return word if len(word) <= 64 else hashlib.sha256(word.encode()).hexdigest()
 
 
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Fixed-format spans and other words with a digit or @, with the patterns around them."""
     places = [(start, end, KINDS[kind]) for start, kind, end in spans]
     last = 0
-    for match in re.finditer(r"[0-9@]\S*", text):
+    for match in CANDIDATE.finditer(text):
         start, end = match.span()
         while start > last and not text[start - 1].isspace():
             start -= 1
@@ -107,8 +122,9 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
             covered = max(covered, end)
         elif any(s < end and start < e for s, _, e in spans):
             continue
-        before, behind = neighbour(text, start, -1), neighbour(text, end, 1)
-        further = neighbour(text, max(0, start - len(before) - 1), -1) if before else ""
+        behind = word_behind(text, end)
+        before, at = word_before(text, start)
+        further, _ = word_before(text, at) if before else ("", at)
         patterns = [f"{before} _"] * bool(before) + [f"{further} {before} _"] * bool(further) + [f"_ {behind}"] * bool(behind)
         out.append({"start": start, "end": end, "kind": kind, "value": text[start:end], "patterns": patterns})
     return out

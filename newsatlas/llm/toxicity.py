@@ -121,17 +121,25 @@ def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float) -> np
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 6000, landmarks: int = 160, text: str = "text", label: str = "toxic", key: str = "doc_id"
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 6000,
+    max_bytes: int = 20_000,
+    landmarks: int = 160,
+    text: str = "text",
+    label: str = "toxic",
+    key: str = "doc_id",
 ) -> ToxicityModel:
     """Fit the machine on at most ``max_documents`` labelled documents, half of each class at most.
 
-    ``labels`` has the documents' keys and the label, 0 or 1. Texts of up to 20,000 bytes are
-    taken; rows without text or label are left out. Raises ValueError if a class is missing.
+    ``labels`` has the documents' keys and the label, 0 or 1. Texts of over ``max_bytes`` bytes
+    teach nothing, so that both limits together bound the sample; rows without text or label are
+    left out. Raises ValueError if a class is missing.
     """
     chosen = [
         bounded_sample(labels.where(F.col(label) == value), key, max_documents // 2).withColumn("is_toxic", F.lit(value == 1)) for value in (0, 1)
     ]
-    texts = docs.where(F.octet_length(text) <= 20_000).select(key, text)
+    texts = docs.where(F.octet_length(text) <= max_bytes).select(key, text)
     found = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), key).select(text, "is_toxic").collect()
     rows = [[row[0] for row in found if row[1] == value] for value in (False, True)]
     del found

@@ -3,7 +3,7 @@
 import random
 import re
 
-from newsatlas.llm.personal_data import KINDS, find_personal_data, fixed_spans, luhn
+from newsatlas.llm.personal_data import KINDS, find_personal_data, fixed_spans, luhn, mentions
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -51,5 +51,22 @@ def test_context_reveals_unseen_identifiers(make_documents):
     assert all(len(rows[k].base) == 1 for k in range(20))
 
 
+def test_patterns_name_whole_words_in_order():
+    def patterns(text):
+        return [(text[m["start"] : m["end"]], m["patterns"]) for m in mentions(text, fixed_spans(text))]
+
+    assert patterns("this is my card: 555-0199 now") == [("555-0199", ["card _", "my card _", "_ now"])]
+    assert patterns("call 0171 555 0199 please") == [("0171 555 0199", ["call _", "_ please"])]
+    long_word = "x" * 100
+    own, other = (patterns(f"{long_word}{end} 7")[0][1] for end in "ab")
+    assert own != other and len(own[0]) < 80
+
+
+def test_a_number_in_groups_is_found_whole(make_documents):
+    known = [f"please dial +1 (555) 010-0{k:03d} today" for k in range(20)]
+    row = find_personal_data(make_documents(*known, "please dial 0171 555 0199 today")).where("doc_id = 20").first()
+    assert [(x.kind, x.start, x.end) for x in row.inferred] == [("phone", 12, 25)]
+
+
 def test_empty_table(make_documents):
     assert find_personal_data(make_documents("x").where("false")).count() == 0
