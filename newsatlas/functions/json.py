@@ -11,12 +11,12 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_objects(value: Column, schema: T.StructType) -> Column:
     """The value parsed as the inside of a JSON array, so that trailing text is an error.
 
-    A text could close that array itself and open another one. One that might is also parsed as
-    a field of an object: no text closes both.
+    A text could close that array itself and open another one. One that might must also be
+    sound as a field of an object: no text closes both.
     """
     inside_array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), STRICT)
-    as_field = F.from_json(F.concat(F.lit('{"value":'), value, F.lit("}")), T.StructType([T.StructField("value", schema)]), STRICT)
-    return F.when(~value.rlike(r"\}\s*\]") | as_field["value"].isNotNull(), inside_array)
+    fields = F.json_object_keys(F.concat(F.lit('{"value":'), value, F.lit("}")))
+    return F.when(~value.rlike(r"\}\s*\]") | (F.size(fields) == 1), inside_array)
 
 
 def single_object(parsed: Column) -> Column:
