@@ -134,7 +134,7 @@ def train(
 
     ``labels`` has the documents' keys and the label, 0 or 1. Texts of over ``max_bytes`` bytes
     teach nothing, so that both limits together bound the sample; rows without text or label are
-    left out. Raises ValueError if a class is missing.
+    left out. If a class is missing, nothing can be learned and the model finds no text toxic.
     """
     chosen = [
         bounded_sample(labels.where(F.col(label) == value), key, max_documents // 2).withColumn("is_toxic", F.lit(value == 1)) for value in (0, 1)
@@ -144,7 +144,7 @@ def train(
     rows = [[row[0] for row in found if row[1] == value] for value in (False, True)]
     del found
     if not all(rows):
-        raise ValueError("toxicity needs clean and toxic examples")
+        return ToxicityModel(np.zeros(26**3, np.float32), 0.0, 0.0, -10.0)
     bags = [sorted({part for word in text_words(value) for part in stretches(word)}) for own in rows for value in own]
     toxic = np.repeat([False, True], [len(rows[0]), len(rows[1])])
 

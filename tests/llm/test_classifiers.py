@@ -45,3 +45,11 @@ def test_toxicity(tables, make_documents):
     assert [r.score >= 0.5 for r in rows.orderBy("doc_id").collect()] == [True, True, True, False, False, False]
     kept = toxicity.drop_toxic(make_documents("you idiot", "fine", None), model)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_without_toxic_examples_nothing_is_toxic(spark, make_documents):
+    docs = make_documents("some text", "", None)
+    labels = spark.createDataFrame([(0, 0)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        scored = toxicity.score_toxicity(docs, toxicity.train(docs, known)).collect()
+        assert len(scored) == 3 and all(0 <= row["score"] < 0.5 for row in scored)
