@@ -1,7 +1,10 @@
 """Repeated passages against plain Python, and what of copies is left."""
 
+import random
 import re
 
+from pyspark.sql import functions as F
+
 from newsatlas.llm.line_dedup import remove_repeated_lines
 
 
@@ -34,6 +37,21 @@ def test_equals_plain_python(documents, make_documents):
         assert results(df) == expected({r.doc_id: r.text for r in df.collect()})
 
 
+def test_lines_in_any_order_equal_plain_python(make_documents):
+    pick = random.Random(5)
+    texts = ["\n".join(pick.choices("abcdefgh", k=pick.randint(1, 30))) for _ in range(60)]
+    # Pieces of earlier texts, so that whole chunks occur again too.
+    texts += ["\n".join(pick.choice(texts)[8 * k :] for k in range(3)) for _ in range(20)]
+    assert results(make_documents(*texts)) == expected(dict(enumerate(texts)))
+
+
+def test_columns_with_the_names_of_inner_ones(make_documents):
+    docs = make_documents("a\nb", "a\nb\nc")
+    names = ["key", "digest", "row", "removed", "cut", "places", "found_key", "bits", "part", "removed_lines"]
+    found = remove_repeated_lines(docs.withColumns({name: F.lit("own") for name in names})).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_lines, r.removed_chars, r.key, r.cut) for r in found] == [("a\nb", 0, 0, "own", "own"), ("c", 2, 4, "own", "own")]
+
+
 def test_whole_passages_go_whatever_surrounds_them(make_documents):
     long_line = " ".join(f"word{k}" for k in range(51))
     for passage in ("one\ntwo", "one\ntwo\nthree", "\n".join(f"line {k}" for k in range(40)), long_line):
