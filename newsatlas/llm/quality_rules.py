@@ -35,6 +35,10 @@ MOST_SIGN_DISTANCE = 0.25
 MOST_WORD_DEVIATIONS = 3
 LEAST_DISTANCES = 10
 
+#: Rows up to which a table about languages is sent to every task. There are fewer languages,
+#: but the column could hold anything.
+FEW_LANGUAGE_ROWS = 20_000
+
 
 def repeated_words(hashes: str, ordered: str) -> Column:
     """Words in windows that occur twice or more; ``ordered`` holds the windows by hash, then place."""
@@ -120,6 +124,16 @@ def word_limits(df: DataFrame) -> DataFrame:
     return quartiles.select("lang", "band", F.min(F.when(F.col("distances") >= LEAST_DISTANCES, usual)).over(shorter).alias("word_limit"))
 
 
+def join_languages(df: DataFrame, about: DataFrame, on: list[str], name: str) -> DataFrame:
+    """Left join a small table about languages.
+
+    Half of all documents can be in one language, so they are not shuffled by it unless the
+    table is too large to be sent to every task.
+    """
+    about = stored(about, name)
+    return df.join(F.broadcast(about) if about.count() <= FEW_LANGUAGE_ROWS else about, on, "left")
+
+
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Counts, distances and the verdict ``kept`` for every whole text.
 
@@ -136,14 +150,16 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     references = measured.where("lang is not null").groupBy("lang").agg(
         F.array(*sums["signs"]).alias("lang_signs"), F.array(*sums["spread"]).alias("lang_spread")
     )
-    df = measured.join(references, "lang", "left").withColumns({
+    df = join_languages(measured, references, ["lang"], "language-histograms").withColumns({
         "sign_distance": distance("signs", "lang_signs"),
         "word_distance": distance("spread", "lang_spread"),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
         # Each band's texts are up to twice as long as those of the one before.
         "band": F.floor(F.log2(F.greatest("n_words", F.lit(1)) / LEAST_WORDS)),
     })
-    df = df.join(word_limits(df), ["lang", "band"], "left")
+    # Both the limits and the verdicts need the distances.
+    df = stored(df.drop("signs", "spread", "lang_signs", "lang_spread"), "text-distances")
+    df = join_languages(df, word_limits(df), ["lang", "band"], "word-limits")
     odd = (F.col("n_words") >= LEAST_WORDS) & (
         (F.coalesce("sign_distance", F.lit(0.0)) > MOST_SIGN_DISTANCE) | F.coalesce(F.col("word_distance") > F.col("word_limit"), F.lit(False))
     )
