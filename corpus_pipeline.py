@@ -22,10 +22,19 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return drop_toxic(docs, jobs.toxicity_model(spark, root))
 
 
+#: A document of which at least this share stands elsewhere is a copy with edits.
+COPIED_SHARE = 0.8
+
+
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents less the blocks of lines that stand elsewhere; those with nothing left go."""
+    """Documents less the blocks of lines that stand elsewhere.
+
+    Near copies go whole: their own edited lines make no sense without the rest, and would no
+    longer resemble the text they come from.
+    """
     cleaned = remove_repeated_lines(docs)
-    cleaned = cleaned.where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    whole = F.length("text") + F.col("removed_chars")
+    cleaned = cleaned.where((F.col("removed_lines") == 0) | (F.col("removed_chars") < COPIED_SHARE * whole))
     length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cleaned.withColumn("n_chars", length).select(docs.columns)
 
