@@ -10,10 +10,10 @@ from newsatlas.operators.classifier import text_features
 DAYS_BEFORE = 7
 
 
-def latest_articles(messages: DataFrame) -> DataFrame:
+def latest_articles(messages: DataFrame, columns: tuple = ("country_code", "text")) -> DataFrame:
     """One complete message per (publish_date, source_url), the one received last, if its date is valid."""
     dated = messages.where(parse_stamp(F.col("publish_date")).isNotNull())
-    last = F.max_by(F.struct("country_code", "text"), F.struct("received_at", "topic_partition", "msg_offset"))
+    last = F.max_by(F.struct(*columns), F.struct("received_at", "topic_partition", "msg_offset"))
     return dated.groupBy("publish_date", "source_url").agg(last.alias("last")).select("publish_date", "last.*")
 
 

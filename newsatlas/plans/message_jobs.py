@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from newsatlas.functions.times import parse_stamp, stamp_day
 from newsatlas.operators import analytics as an
+from newsatlas.operators import drift
 from newsatlas.operators import messages as msg
 from newsatlas.operators import trends
-from newsatlas.plans.model_jobs import topic_model
+from newsatlas.operators.classifier import predict
+from newsatlas.plans.model_jobs import topic_model, training_rows
 from newsatlas.plans.scoring import classify_articles as classify
 from newsatlas.schemas import ARTICLE_FIELDS
 from newsatlas.sinks.search_index import SearchIndex
@@ -120,3 +122,11 @@ def write_search_index(spark: SparkSession, root: str, folder: str = None) -> Da
 def trending_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The words that rose most in each country's news each day, against the week before."""
     return trends.trending_words(trends.latest_articles(_complete(spark, root)), k)
+
+
+def model_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per publish day, how far articles are from the training rows in words and topics."""
+    latest = trends.latest_articles(_complete(spark, root), ("text",))
+    scored = predict(topic_model(spark, root), latest)
+    day = F.to_date(F.substring("publish_date", 1, 8), "yyyyMMdd")
+    return drift.model_drift(scored.select(day.alias("day"), "text", "predictedString"), training_rows(spark, root))

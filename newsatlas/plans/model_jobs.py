@@ -19,6 +19,11 @@ def _split(spark, root):
     return tr.split_corpus(_corpus(spark, root))
 
 
+def training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled rows that the topic model is fitted on."""
+    return tr.train_rows(_split(spark, root))
+
+
 def saved_model_folder(spark: SparkSession, root: str) -> str:
     """Folder of the topic model for the corpora under ``root``, trained once per application."""
     return tr.ensure_topic_model(
