@@ -92,6 +92,8 @@ class LanguageModel:
 
     def decode(self, sums: np.ndarray, counts: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Language, score and ambiguity of texts from their summed gram weights."""
+        if not self.languages:
+            return [UNDETERMINED] * len(counts), np.zeros(len(counts)), np.ones(len(counts), bool)
         margins = sums / np.maximum(counts, 1)[:, None] + self.bias
         hinge = np.maximum(0, 1 - margins[:, None, :] * self.code[None])
         loss = hinge @ self.trust / max(self.trust.sum(), 1e-9)
@@ -110,7 +112,7 @@ def train(docs: DataFrame, max_documents: int = 4000, text: str = "text", lang:
 
     Each text gives three examples, the whole and two stretches of 2 and 12 words, as hashed
     n-gram shares; only those leave the tasks. Rows without text or language are left out.
-    Raises ValueError if none is left.
+    If none is left, the model calls every text ``und``, with score 0.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
 
@@ -139,7 +141,8 @@ def train(docs: DataFrame, max_documents: int = 4000, text: str = "text", lang:
     sample = labelled.join(bounded_sample(labelled, key, max_documents), key).select(text, F.col(lang).alias("lang"))
     rows = map_text(sample, text, "lang string, buckets array<int>, shares array<float>", start).toArrow().combine_chunks()
     if not len(rows):
-        raise ValueError("no labelled text to learn languages from")
+        code = codewords(1)
+        return LanguageModel([], code, np.zeros((BUCKETS, code.shape[1]), np.float32), np.zeros(code.shape[1], np.float32), np.ones(code.shape[1]))
     named = np.array(rows.column("lang").to_pylist())
     languages = sorted(set(named.tolist()))
     code = codewords(len(languages))

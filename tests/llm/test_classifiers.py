@@ -33,6 +33,14 @@ def test_one_or_many_languages(make_documents):
         assert len({tuple(row) for row in code.tolist()}) == count
 
 
+def test_without_labelled_texts_no_language_is_known(make_documents):
+    docs = make_documents("some text", "", None)
+    for known in (docs.where("false"), docs.withColumn("lang", F.lit(None).cast("string"))):
+        model = language_id.train(known)
+        assert {(r.lang_pred, r.score, r.ambiguous) for r in language_id.identify(docs, model).collect()} == {("und", 0.0, True)}
+        assert language_id.identify(docs.where("false"), model).count() == 0
+
+
 def test_toxicity(tables, make_documents):
     docs, labels = tables
     model = toxicity.train(docs, labels.where(~held_out(F.col("doc_id"))))
