@@ -88,15 +88,17 @@ def country_links(events: DataFrame) -> DataFrame:
     """Pairs of countries that articles report on together: ``(country_a, country_b, articles, share)``.
 
     An article is a distinct source URL with a host, and belongs to the country of each of its
-    events. ``share`` is the pair's part of all articles on at least one of the two. An article
-    has no more rows here than there are countries, so joining it with itself stays small.
+    events. ``share`` is the pair's part of all articles on at least one of the two. The countries
+    of an article are gathered in one row, which no article outgrows as there are few countries.
+    So its pairs need no join of all articles with themselves.
     """
-    seen = events.where(url_host(F.col("source_url")).isNotNull()).select("source_url", "country_code").distinct()
-    totals = seen.groupBy("country_code").agg(F.count("*").alias("total"))
-    other = seen.withColumnRenamed("country_code", "country_b")
-    pairs = seen.withColumnRenamed("country_code", "country_a").join(other, "source_url").where("country_a < country_b")
+    articles = events.where(url_host(F.col("source_url")).isNotNull())
+    articles = articles.groupBy("source_url").agg(F.collect_set("country_code").alias("countries"))
+    seen = articles.select("countries", F.explode("countries").alias("country_a"))
+    totals = seen.groupBy("country_a").agg(F.count("*").alias("total"))
+    pairs = seen.select("country_a", F.explode("countries").alias("country_b")).where("country_a < country_b")
     pairs = pairs.groupBy("country_a", "country_b").agg(F.count("*").alias("articles"))
-    pairs = pairs.join(totals.select(F.col("country_code").alias("country_a"), F.col("total").alias("total_a")), "country_a")
-    pairs = pairs.join(totals.select(F.col("country_code").alias("country_b"), F.col("total").alias("total_b")), "country_b")
+    pairs = pairs.join(totals.withColumnRenamed("total", "total_a"), "country_a")
+    pairs = pairs.join(totals.select(F.col("country_a").alias("country_b"), F.col("total").alias("total_b")), "country_b")
     share = F.col("articles") / (F.col("total_a") + F.col("total_b") - F.col("articles"))
     return pairs.select("country_a", "country_b", "articles", share.alias("share"))

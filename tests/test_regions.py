@@ -24,6 +24,14 @@ def test_country_links(spark):
     assert {(r.country_a, r.country_b): (r.articles, r.share) for r in country_links(df).collect()} == want
 
 
+def test_country_links_never_join_articles(spark):
+    """The planner takes parsed events for tiny and would send all articles to every executor."""
+    df = spark.createDataFrame([("http://a.example/1", "US"), ("http://a.example/1", "FR")], "source_url string, country_code string")
+    plan = country_links(df)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("source_url" in line for line in joins)
+
+
 def test_shares_by_region(spark):
     docs = spark.createDataFrame([("US", "CRIME"), ("US", "WAR"), ("CA", "WAR"), ("XX", "WAR"), (None, "WAR"), ("PO", "ARTS")], "country_code string, predictedString string")
     regions = spark.createDataFrame([("US", "North"), ("CA", "North"), ("PO", None)], "country_code string, region string")
