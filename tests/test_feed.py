@@ -1,7 +1,11 @@
 """File list, polls, event parsing and per-snapshot deduplication."""
 
 import datetime as dt
+import io
+import tracemalloc
+import zipfile
 
+import pandas as pd
 
 from newsatlas.operators import events as ev
 from newsatlas.sources import feed
@@ -197,3 +201,18 @@ def test_snapshot_watch_emits_each_snapshot_once_across_batches(spark, scratch):
     run_to_end(start_snapshot_watch(spark, f"{scratch}/polls/*", tracker, f"{scratch}/ckpt", {"availableNow": True}))
     got = sorted((r.snapshot_id, r.poll_id) for r in emitted_snapshots(tracker).collect())
     assert got == [("20260601001500", 1), ("20260601003000", 4)]
+
+
+def test_unpacking_holds_only_part_of_a_snapshot(scratch):
+    text = "\n".join(f"{at} {'x' * 90}" for at in range(300_000))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("20260601000000.export.CSV", text)
+    batch = pd.DataFrame({"content": [buffer.getvalue()]})
+    tracemalloc.start()
+    try:
+        count = sum(len(part) for part in feed._unzip_first_member([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert count == 300_000 and most < len(text) / 2
