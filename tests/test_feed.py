@@ -203,6 +203,22 @@ def test_snapshot_watch_emits_each_snapshot_once_across_batches(spark, scratch):
     assert got == [("20260601001500", 1), ("20260601003000", 4)]
 
 
+def test_large_snapshot_files_are_read_in_blocks(spark, scratch):
+    files = {"20260601000000.export.CSV": 4000, "20260601001500.export.CSV": 3, "20260601003000.export.CSV": 2500}
+    for name, count in files.items():
+        with open(f"{scratch}/{name}", "w", newline="") as out:
+            out.writelines(f"{at}\ta\rb{'x' * (at % 50)}\r\n" for at in range(count))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = feed.read_snapshot_files(spark, scratch)
+        assert lines.rdd.getNumPartitions() > len(files)
+        got = sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(name, at, f"{at}\ta\rb{'x' * (at % 50)}") for name, count in files.items() for at in range(count)]
+
+
 def test_unpacking_holds_only_part_of_a_snapshot(scratch):
     text = "\n".join(f"{at} {'x' * 90}" for at in range(300_000))
     buffer = io.BytesIO()
